@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pleito import schema as S
-from pleito.operators import clean, insights, kpis, snapshot
+from pleito.functions.columns import case_key
+from pleito.operators import clean, insights, kpis, ledger, snapshot
+from pleito.operators import movements as mv
 from pleito.operators import portfolio as pf
 from pleito.operators.clean import to_silver
 from pleito.operators.snapshot import portfolio
-from pleito.sources.tables import read_extracts
+from pleito.sources.tables import read_extracts, read_firms, read_ledger, read_movements
 
 AsOf = dt.date | str
 
@@ -215,3 +217,50 @@ def distinct_cases_per_firm(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_cases_per_firm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct cases per firm text, fixed memory per firm."""
     return pf.approx_distinct_cases_per_firm(read_extracts(spark, source_dir))
+
+
+# Cost ledger --------------------------------------------------------------
+
+def case_ledger_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net legal spend per case from the ledger: court costs, fees, other."""
+    return ledger.case_totals(read_ledger(spark, source_dir))
+
+
+def ledger_case_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Costs and fees on each case's latest extract against the ledger."""
+    snap = snapshot.current_snapshot(read_extracts(spark, source_dir))
+    totals = ledger.case_totals(read_ledger(spark, source_dir), case_key("id_processo"), "chave")
+    return ledger.reconcile(snap, totals)
+
+
+def firm_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net spend billed by each firm, with its registered name."""
+    return ledger.firm_monthly_spend(read_ledger(spark, source_dir), read_firms(spark, source_dir))
+
+
+def reversal_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger reversals with a missing original, another case, or a wrong amount."""
+    return ledger.reversal_anomalies(read_ledger(spark, source_dir))
+
+
+def payables_aging(spark: SparkSession, source_dir: str,
+                   as_of: AsOf = S.DEFAULT_AS_OF) -> DataFrame:
+    """Pending ledger amounts per firm by age band."""
+    return ledger.payables_aging(read_ledger(spark, source_dir), as_of)
+
+
+# Docket movements (batch) -------------------------------------------------
+
+def busiest_cases(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The cases with the most distinct docket movements."""
+    return mv.busiest_cases(read_movements(spark, source_dir), k)
+
+
+def case_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each case's ordered list of movement kinds with first and last dates."""
+    return mv.case_timeline(read_movements(spark, source_dir))
+
+
+def stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from filing to judgment and judgment to final judgment per case."""
+    return mv.stage_durations(read_movements(spark, source_dir))
