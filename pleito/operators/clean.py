@@ -121,3 +121,36 @@ def closed_cases(df: DataFrame) -> DataFrame:
 def open_cases(df: DataFrame) -> DataFrame:
     """Rows whose status is exactly ``Ativo``."""
     return df.filter(F.col("status") == S.STATUS_OPEN)
+
+
+def _sql():
+    from pleito.operators.sql_reference import SILVER_CTE, _date
+
+    typed_cols = ", ".join(
+        f"{_date(c)} AS {c}" if c in S.DATE_COLUMNS else c for c in S.CASE_COLUMNS)
+    return (
+        f"SELECT {typed_cols} FROM processos",
+        f"""SELECT id_processo, status, data_fim_processo,
+       datediff('day', data_distribuicao, data_fim_processo)::INTEGER AS duracao_dias
+FROM (SELECT id_processo, status, {_date('data_distribuicao')} AS data_distribuicao,
+             CASE WHEN status = 'Ativo' THEN DATE '2024-06-30'
+                  ELSE coalesce({_date('data_transito_julgado')}, {_date('data_sentenca')}) END
+             AS data_fim_processo
+      FROM processos)""",
+        SILVER_CTE + "SELECT * FROM silver WHERE status = 'Finalizado'",
+        SILVER_CTE + "SELECT * FROM silver",
+    )
+
+
+SILVER_TYPED_SQL, CASE_END_AND_DURATION_SQL, CLOSED_CASES_SQL, SILVER_SQL = _sql()
+
+CASE_TOTAL_COST_SQL = """
+SELECT id_processo, v AS valor_causa, c AS custos_legais, h AS honorarios_advogado,
+       c + h AS custo_total_processo
+FROM (SELECT id_processo,
+             CASE WHEN valor_causa IS NULL OR isnan(valor_causa) THEN 0.0 ELSE valor_causa END AS v,
+             CASE WHEN custos_legais IS NULL OR isnan(custos_legais) THEN 0.0 ELSE custos_legais END AS c,
+             CASE WHEN honorarios_advogado IS NULL OR isnan(honorarios_advogado) THEN 0.0
+                  ELSE honorarios_advogado END AS h
+      FROM processos)
+"""

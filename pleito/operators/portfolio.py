@@ -21,7 +21,10 @@ from pleito.functions.columns import case_key, count_if, half_up, money_sum, mon
 from pleito.operators.clean import closed_cases, open_cases
 from pleito.operators.sql_reference import PORTFOLIO_CTE, msum, rnd
 
-_CLOSED = F.col("status") == S.STATUS_CLOSED
+
+
+def _closed() -> Column:
+    return F.col("status") == S.STATUS_CLOSED
 
 
 def firm_scorecard(cases: DataFrame, by: str = "escritorio_externo") -> DataFrame:
@@ -32,9 +35,9 @@ def firm_scorecard(cases: DataFrame, by: str = "escritorio_externo") -> DataFram
     """
     agg = cases.groupBy(by).agg(
         F.count(F.lit(1)).alias("casos"),
-        count_if(_CLOSED).alias("encerrados"),
-        count_if(_CLOSED & (F.col("resultado_final") == S.OUTCOME_WON)).alias("_won"),
-        F.sum(F.when(_CLOSED, F.col("duracao_dias"))).alias("_days"),
+        count_if(_closed()).alias("encerrados"),
+        count_if(_closed() & (F.col("resultado_final") == S.OUTCOME_WON)).alias("_won"),
+        F.sum(F.when(_closed(), F.col("duracao_dias"))).alias("_days"),
         money_sum("custo_total_processo").alias("_cost"),
     )
     has_closed = F.col("encerrados") > 0
@@ -82,7 +85,7 @@ def open_backlog_by_month(cases: DataFrame,
     filed = cases.filter(F.col("data_distribuicao").isNotNull())
     start_m = month_start("data_distribuicao")
     end_m = F.greatest(start_m, month_start("data_fim_processo"))
-    closes = _CLOSED & F.col("data_fim_processo").isNotNull()
+    closes = _closed() & F.col("data_fim_processo").isNotNull()
     deltas = filed.select(
         F.explode(
             F.array(
@@ -180,7 +183,7 @@ def survival_curve(cases: DataFrame, by: str = "tipo_processo") -> DataFrame:
     base = cases.filter(F.col("duracao_dias").isNotNull() & (F.col("duracao_dias") >= 0))
     counts = base.groupBy(by, F.col("duracao_dias").alias("t")).agg(
         F.count(F.lit(1)).alias("_rows"),
-        count_if(_CLOSED).alias("eventos"),
+        count_if(_closed()).alias("eventos"),
     )
     w_risk = Window.partitionBy(by).orderBy(F.col("t").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -331,7 +334,7 @@ def approx_distinct_cases_per_firm(bronze: DataFrame, by: str = "escritorio_exte
 def court_district_counts(cases: DataFrame) -> DataFrame:
     """Cases and closed cases per (court, judicial district)."""
     return cases.groupBy("tribunal", "comarca").agg(
-        F.count(F.lit(1)).alias("casos"), count_if(_CLOSED).alias("encerrados"))
+        F.count(F.lit(1)).alias("casos"), count_if(_closed()).alias("encerrados"))
 
 
 FIRM_SCORECARD_SQL = PORTFOLIO_CTE + f"""

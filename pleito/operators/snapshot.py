@@ -57,3 +57,12 @@ def current_snapshot(bronze: DataFrame) -> DataFrame:
 def portfolio(bronze: DataFrame, as_of: dt.date | str | None = S.DEFAULT_AS_OF) -> DataFrame:
     """The current portfolio: silver of each case's latest snapshot, keyed by ``chave``."""
     return to_silver(current_snapshot(bronze), as_of, keep=["chave"])
+
+
+BRONZE_DISTINCT_ROWS_SQL = """
+SELECT DISTINCT id_processo, tipo_processo, area_juridica, data_distribuicao, data_sentenca,
+       data_transito_julgado, status, valor_causa, resultado_final, custos_legais,
+       honorarios_advogado, responsavel_interno, escritorio_externo, tribunal, comarca,
+       instancia, risco_inicial, extraido_em, carregado_em, origem
+FROM processos
+"""

@@ -147,3 +147,57 @@ def capped_export(spark: SparkSession, source_dir: str, fmt: str = "csv",
     if fmt.lower() == "csv":
         return storage.read_csv(spark, path, layout)
     return conform(spark.read.parquet(path), layout)
+
+
+_BRONZE_SELECT = ", ".join(S.BRONZE_COLUMNS)
+_CASE_SELECT = ", ".join(S.CASE_COLUMNS)
+
+BRONZE_ROWS_SQL = f"SELECT {_BRONZE_SELECT} FROM processos"
+LAYER_OVERWRITE_SQL = f"SELECT {_BRONZE_SELECT} FROM processos WHERE origem = 'planilha_manual'"
+CATALOG_REPOINT_SQL = f"SELECT {_CASE_SELECT}, extraido_em FROM processos WHERE origem = 'sistema_b'"
+
+
+def _layer_sql():
+    from pleito.operators.sql_reference import SILVER_CTE
+
+    part = SILVER_CTE + """
+SELECT year(data_distribuicao)::INTEGER AS ano, count(*)::BIGINT AS linhas FROM silver GROUP BY 1
+"""
+    gold = SILVER_CTE + """
+SELECT 'gold_kpi_sucesso_area' AS tabela, count(DISTINCT area_juridica)
+         + max(CASE WHEN area_juridica IS NULL THEN 1 ELSE 0 END) AS linhas
+FROM silver WHERE status = 'Finalizado'
+UNION ALL
+SELECT 'gold_kpi_tempo_resolucao', count(*) FROM (
+  SELECT DISTINCT tipo_processo, instancia FROM silver WHERE status = 'Finalizado')
+UNION ALL
+SELECT 'gold_kpi_custo_resultado', count(*) FROM (
+  SELECT DISTINCT resultado_final FROM silver WHERE status = 'Finalizado')
+UNION ALL
+SELECT 'gold_kpi_distribuicao_responsavel', count(*) FROM (
+  SELECT DISTINCT responsavel_interno, escritorio_externo FROM silver)
+"""
+    medallion = f"""
+SELECT 'bronze' AS camada, 'bronze_processos_juridicos' AS tabela, count(*)::BIGINT AS linhas FROM processos
+UNION ALL
+SELECT 'silver', 'silver_processos_juridicos', count(*)::BIGINT FROM processos
+UNION ALL
+SELECT 'gold', tabela, linhas::BIGINT FROM ({gold.replace('WITH silver AS', 'WITH silver AS', 1)})
+"""
+    return part, gold, medallion
+
+
+PARTITIONED_SILVER_WRITE_SQL, GOLD_BUILD_SQL, MEDALLION_END_TO_END_SQL = _layer_sql()
+
+def _csv_sql() -> str:
+    cols = []
+    for name in S.CASE_COLUMNS:
+        if name in S.MONEY_COLUMNS:
+            cols.append(f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END AS {name}")
+        else:
+            cols.append(f"NULLIF({name}, '') AS {name}")
+    return f"SELECT {', '.join(cols)}, extraido_em, carregado_em FROM processos"
+
+
+# The default export is CSV: empty text and NaN money read back as null.
+CAPPED_EXPORT_SQL = _csv_sql()
