@@ -168,7 +168,7 @@ def chi_square(matrix: DataFrame, row: str = "risco_inicial",
     cols = F.lit(0)
     for j in range(len(values)):
         present = F.coalesce(F.col(f"_c{j}"), F.lit(0.0)) > 0
-        ratio = ratio + F.when(present, F.col(f"_q{j}") / F.col(f"_c{j}")).otherwise(0.0)
+        ratio = ratio + F.when(present, F.try_divide(F.col(f"_q{j}"), F.col(f"_c{j}"))).otherwise(0.0)
         cols = cols + F.when(present, 1).otherwise(0)
     stats = tot.select(
         F.coalesce(F.col("_n"), F.lit(0.0)).alias("_n"),
@@ -176,7 +176,8 @@ def chi_square(matrix: DataFrame, row: str = "risco_inicial",
         cols.alias("_cols"),
         (F.col("_n") * ratio - F.col("_n")).alias("_chi"),
     )
-    dof = ((F.col("_rows") - 1) * (F.col("_cols") - 1)).cast("int")
+    dof = (F.greatest(F.col("_rows") - 1, F.lit(0))
+           * F.greatest(F.col("_cols") - 1, F.lit(0))).cast("int")
 
     @F.pandas_udf(T.DoubleType())
     def chi2_sf(x: pd.Series, k: pd.Series) -> pd.Series:
@@ -187,11 +188,11 @@ def chi_square(matrix: DataFrame, row: str = "risco_inicial",
     chi = F.greatest(F.col("_chi"), F.lit(0.0))
     return stats.select(
         F.col("_n").cast("bigint").alias("n"),
-        F.greatest(dof, F.lit(0)).alias("graus_liberdade"),
+        dof.alias("graus_liberdade"),
         F.when(valid, chi).alias("qui_quadrado"),
         F.when(valid, chi2_sf(chi, dof)).alias("p_valor"),
-        F.when(valid, F.sqrt(chi / (F.col("_n") * (F.least(F.col("_rows"), F.col("_cols")) - 1))))
-        .alias("v_cramer"),
+        F.when(valid, F.sqrt(F.try_divide(
+            chi, F.col("_n") * (F.least(F.col("_rows"), F.col("_cols")) - 1)))).alias("v_cramer"),
     )
 
 
