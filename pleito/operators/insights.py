@@ -9,8 +9,6 @@ discovers the columns.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,44 +95,59 @@ def log_density(points: DataFrame, x: str = "valor_causa", y: str = "custo_total
     )
 
 
-def _chi2_sf(x: float, dof: int) -> float:
-    """P(X > x) for a chi-square variable with ``dof`` degrees of freedom.
+def chi2_survival_udf():
+    """Arrow-batched P(X > x) for chi-square variables, as a pandas UDF.
 
-    Regularised upper incomplete gamma Q(dof/2, x/2): a power series below
-    ``a + 1`` and a continued fraction above (Numerical Recipes, 6.2).
+    The function is built here, self-contained, so it ships to Python workers
+    by value.
     """
-    if x <= 0:
-        return 1.0
-    a, z = dof / 2.0, x / 2.0
-    lg = math.lgamma(a)
-    if z < a + 1.0:
-        term = total = 1.0 / a
-        n = a
-        for _ in range(10_000):
-            n += 1.0
-            term *= z / n
-            total += term
-            if abs(term) < abs(total) * 1e-16:
+    import math
+
+    def chi2_sf(x: float, dof: int) -> float:
+        """P(X > x) for a chi-square variable with ``dof`` degrees of freedom.
+
+        Regularised upper incomplete gamma Q(dof/2, x/2): a power series below
+        ``a + 1`` and a continued fraction above (Numerical Recipes, 6.2).
+        """
+        if x <= 0:
+            return 1.0
+        a, z = dof / 2.0, x / 2.0
+        lg = math.lgamma(a)
+        if z < a + 1.0:
+            term = total = 1.0 / a
+            n = a
+            for _ in range(10_000):
+                n += 1.0
+                term *= z / n
+                total += term
+                if abs(term) < abs(total) * 1e-16:
+                    break
+            return max(0.0, 1.0 - total * math.exp(-z + a * math.log(z) - lg))
+        tiny = 1e-300
+        b = z + 1.0 - a
+        c = 1.0 / tiny
+        d = 1.0 / b
+        h = d
+        for i in range(1, 10_000):
+            an = -i * (i - a)
+            b += 2.0
+            d = an * d + b
+            d = tiny if abs(d) < tiny else d
+            c = b + an / c
+            c = tiny if abs(c) < tiny else c
+            d = 1.0 / d
+            delta = d * c
+            h *= delta
+            if abs(delta - 1.0) < 1e-16:
                 break
-        return max(0.0, 1.0 - total * math.exp(-z + a * math.log(z) - lg))
-    tiny = 1e-300
-    b = z + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return min(1.0, math.exp(-z + a * math.log(z) - lg) * h)
+        return min(1.0, math.exp(-z + a * math.log(z) - lg) * h)
+
+    @F.pandas_udf(T.DoubleType())
+    def chi2_sf_column(x: pd.Series, k: pd.Series) -> pd.Series:
+        return x.combine(k, lambda xv, kv: chi2_sf(float(xv), int(kv))
+                         if kv and kv > 0 and xv == xv else float("nan"))
+
+    return chi2_sf_column
 
 
 def chi_square(matrix: DataFrame, row: str = "risco_inicial",
@@ -179,11 +192,7 @@ def chi_square(matrix: DataFrame, row: str = "risco_inicial",
     dof = (F.greatest(F.col("_rows") - 1, F.lit(0))
            * F.greatest(F.col("_cols") - 1, F.lit(0))).cast("int")
 
-    @F.pandas_udf(T.DoubleType())
-    def chi2_sf(x: pd.Series, k: pd.Series) -> pd.Series:
-        return x.combine(k, lambda xv, kv: _chi2_sf(float(xv), int(kv))
-                         if kv and kv > 0 and xv == xv else float("nan"))
-
+    chi2_sf = chi2_survival_udf()
     valid = dof > 0
     chi = F.greatest(F.col("_chi"), F.lit(0.0))
     return stats.select(

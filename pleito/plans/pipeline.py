@@ -140,3 +140,26 @@ def ingest_csv(spark: SparkSession, csv_path: str, store: Store,
     storage.publish(spark, good, bronze_name, store.path(S.BRONZE_TABLE), store.fmt)
     storage.publish(spark, bad, rejects_name, store.path(rejects_table), store.fmt)
     return spark.table(bronze_name), spark.table(rejects_name)
+
+
+QUARANTINE_TABLE = "bronze_quarentena"
+
+
+def validate(spark: SparkSession, raw: DataFrame, areas: DataFrame, store: Store,
+             as_of: dt.date | str = S.DEFAULT_AS_OF) -> DataFrame:
+    """Check raw rows, quarantine the failing ones and build silver from the rest.
+
+    The checked rows are stored once, so the quarantine table, silver and the
+    per-reason counts all read the same result instead of re-running the
+    checks.  Returns the count of rows breaking each rule.
+    """
+    from pleito.operators import quality
+
+    checked_path = storage.write_layer(quality.rule_checks(ingest(raw), areas),
+                                       store.path("_bronze_checado"))
+    checked = spark.read.parquet(checked_path)
+    storage.publish(spark, quality.quarantine(checked), store.name(QUARANTINE_TABLE),
+                    store.path(QUARANTINE_TABLE), store.fmt)
+    storage.publish(spark, to_silver(quality.clean_rows(checked), as_of),
+                    store.name(S.SILVER_TABLE), store.path(S.SILVER_TABLE), store.fmt)
+    return quality.reason_counts(checked)

@@ -22,6 +22,7 @@ from pleito.sources import storage
 
 BATCH_COLUMN = "_lote"
 _BATCH_RE = re.compile(r"^b(\d{12})-[0-9a-f]{8}$")
+_BASE_RE = re.compile(r"^base(\d{12})-[0-9a-f]{8}$")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
@@ -32,26 +33,51 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """One committed folder per batch id (the newest attempt), in batch order."""
-    latest: dict[int, str] = {}
+def _committed(spark: SparkSession, root: str, pattern: re.Pattern) -> dict[int, str]:
+    found: dict[int, str] = {}
     for name in sorted(storage._list_dirs(spark, root)):
-        m = _BATCH_RE.match(name)
+        m = pattern.match(name)
         path = f"{root.rstrip('/')}/{name}"
         if m and storage.path_exists(spark, f"{path}/{storage.SUCCESS_MARKER}"):
-            latest[int(m.group(1))] = path
-    return [latest[b] for b in sorted(latest)]
+            found[int(m.group(1))] = path
+    return found
+
+
+def committed_batches(spark: SparkSession, root: str, after: int = -1) -> list[str]:
+    """One committed folder per batch id above ``after`` (the newest attempt), in order."""
+    latest = _committed(spark, root, _BATCH_RE)
+    return [latest[b] for b in sorted(latest) if b > after]
+
+
+def write_base(df: DataFrame, root: str, upto_batch: int) -> str:
+    """Store a compacted copy of the table covering every batch up to ``upto_batch``.
+
+    Readers then skip the batch folders it covers, so reading cost stays
+    proportional to the table, not to its history.
+    """
+    path = f"{root.rstrip('/')}/base{upto_batch:012d}-{uuid.uuid4().hex[:8]}"
+    df.withColumn(BATCH_COLUMN, F.lit(upto_batch).cast("bigint")).write.mode(
+        "errorifexists").parquet(path)
+    return path
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed micro-batch rows with their batch id column."""
-    paths = committed_batches(spark, root)
+    """Rows of the newest compacted base plus every later committed batch."""
+    bases = _committed(spark, root, _BASE_RE)
+    upto = max(bases) if bases else -1
+    paths = ([bases[upto]] if bases else []) + committed_batches(spark, root, upto)
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     if not paths:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(*paths)
 
 
+def last_batch(spark: SparkSession, root: str) -> int:
+    """Highest batch id already committed (or covered by a base), -1 when none."""
+    ids = list(_committed(spark, root, _BATCH_RE)) + list(_committed(spark, root, _BASE_RE))
+    return max(ids) if ids else -1
+
+
 def current_view(spark: SparkSession, root: str, schema: T.StructType,
                  keys: list[str]) -> DataFrame:
     """Newest value of every key across the committed micro-batches."""
