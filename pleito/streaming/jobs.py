@@ -48,8 +48,9 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType,
                 files_per_batch: int | None = None) -> DataFrame:
     """Parquet files under ``source`` (a folder or one file) as a stream.
 
-    A single file is watched through its folder with a file-name filter, as
-    the stream source lists folders.
+    Files in nested delivery folders are picked up too.  A single file is
+    watched through its folder with a file-name filter, as the stream source
+    lists folders.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -57,7 +58,7 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType,
     if storage.is_file(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    return reader.option("recursiveFileLookup", "true").parquet(source)
 
 
 def distinct_movements(stream: DataFrame, dedup_horizon: str = "2 days") -> DataFrame:

@@ -12,6 +12,7 @@ restarts and lost executors.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,32 +22,51 @@ from pyspark.sql import types as T
 from pleito.sources import storage
 
 BATCH_COLUMN = "_lote"
-_BATCH_RE = re.compile(r"^b(\d{12})-[0-9a-f]{8}$")
-_BASE_RE = re.compile(r"^base(\d{12})-[0-9a-f]{8}$")
+_BATCH_RE = re.compile(r"^b(\d{12})-(\d{16})-[0-9a-f]{8}$")
+_BASE_RE = re.compile(r"^base(\d{12})-(\d{16})-[0-9a-f]{8}$")
+
+
+def _stamp() -> str:
+    return f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     """Store one micro-batch's rows under ``root``, tagged with the batch id."""
-    path = f"{root.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/b{batch_id:012d}-{_stamp()}"
     df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode(
         "errorifexists").parquet(path)
     return path
 
 
-def _committed(spark: SparkSession, root: str, pattern: re.Pattern) -> dict[int, str]:
-    found: dict[int, str] = {}
-    for name in sorted(storage._list_dirs(spark, root)):
+def _committed(spark: SparkSession, root: str,
+               pattern: re.Pattern) -> dict[int, tuple[int, str]]:
+    """Committed folders per id: (write time, path) of the newest attempt."""
+    found: dict[int, tuple[int, str]] = {}
+    for name in storage._list_dirs(spark, root):
         m = pattern.match(name)
         path = f"{root.rstrip('/')}/{name}"
         if m and storage.path_exists(spark, f"{path}/{storage.SUCCESS_MARKER}"):
-            found[int(m.group(1))] = path
+            key, written = int(m.group(1)), int(m.group(2))
+            if key not in found or written > found[key][0]:
+                found[key] = (written, path)
     return found
 
 
-def committed_batches(spark: SparkSession, root: str, after: int = -1) -> list[str]:
-    """One committed folder per batch id above ``after`` (the newest attempt), in order."""
+def committed_batches(spark: SparkSession, root: str, written_after: int = -1) -> list[str]:
+    """One committed folder per batch id (the newest attempt), in batch order.
+
+    With ``written_after``, only folders written after that time are listed.
+    """
     latest = _committed(spark, root, _BATCH_RE)
-    return [latest[b] for b in sorted(latest) if b > after]
+    return [latest[b][1] for b in sorted(latest) if latest[b][0] > written_after]
+
+
+def batch_id_of(path: str) -> int:
+    """Batch id encoded in a batch folder's name."""
+    m = _BATCH_RE.match(path.rstrip("/").rsplit("/", 1)[-1])
+    if not m:
+        raise ValueError(f"not a batch folder: {path}")
+    return int(m.group(1))
 
 
 def write_base(df: DataFrame, root: str, upto_batch: int) -> str:
@@ -55,17 +75,21 @@ def write_base(df: DataFrame, root: str, upto_batch: int) -> str:
     Readers then skip the batch folders it covers, so reading cost stays
     proportional to the table, not to its history.
     """
-    path = f"{root.rstrip('/')}/base{upto_batch:012d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/base{upto_batch:012d}-{_stamp()}"
     df.withColumn(BATCH_COLUMN, F.lit(upto_batch).cast("bigint")).write.mode(
         "errorifexists").parquet(path)
     return path
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Rows of the newest compacted base plus every later committed batch."""
+    """Rows of the newest compacted base plus every batch committed after it.
+
+    A base holds every batch committed before it was written, so batches
+    written later (including late or replayed ones) are read on top of it.
+    """
     bases = _committed(spark, root, _BASE_RE)
-    upto = max(bases) if bases else -1
-    paths = ([bases[upto]] if bases else []) + committed_batches(spark, root, upto)
+    newest = max(bases.values()) if bases else (-1, None)
+    paths = ([newest[1]] if bases else []) + committed_batches(spark, root, newest[0])
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     if not paths:
         return spark.createDataFrame([], full)

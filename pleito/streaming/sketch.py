@@ -44,7 +44,7 @@ def counters_for(eps: float) -> int:
 
 def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     paths = [p for p in sinks.committed_batches(spark, root)
-             if int(p.rsplit("/", 1)[1][1:13]) < batch_id]
+             if sinks.batch_id_of(p) < batch_id]
     if not paths:
         return None
     return spark.read.schema(SUMMARY_SCHEMA).parquet(paths[-1])
