@@ -10,6 +10,7 @@ readable, and rerunning replaces rather than appends.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,13 +82,23 @@ def gold_frames(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def build_gold(spark: SparkSession, store: Store) -> list[str]:
-    """Read silver (by name, else path) and publish the four gold tables."""
+def build_gold(spark: SparkSession, store: Store, parallel: int = 4) -> list[str]:
+    """Read silver (by name, else path) and publish the four gold tables.
+
+    The four small aggregate jobs are submitted concurrently (Spark schedules
+    jobs from several threads side by side); the catalog is then updated
+    one table at a time, each pointing at its committed version.
+    """
     silver = storage.load_layer(spark, store.name(S.SILVER_TABLE), store.path(S.SILVER_TABLE),
                                 store.fmt)
+    frames = gold_frames(silver)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {t: pool.submit(storage.write_layer, df, store.path(t), store.fmt)
+                   for t, df in frames.items()}
+        paths = {t: f.result() for t, f in futures.items()}
     names = []
-    for table, df in gold_frames(silver).items():
-        storage.publish(spark, df, store.name(table), store.path(table), store.fmt)
+    for table in frames:
+        storage.point_table(spark, store.name(table), paths[table], store.fmt)
         names.append(store.name(table))
     return names
 

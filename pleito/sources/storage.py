@@ -180,16 +180,24 @@ def publish(spark: SparkSession, df: DataFrame, name: str, root: str,
 
     Creates the database when missing.  Returns the version folder.
     """
+    path = write_layer(df, root, fmt, partition_by)
+    point_table(spark, name, path, fmt)
+    return path
+
+
+def point_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
+    """Make table ``name`` resolve to ``location``: register it, or repoint it if it exists.
+
+    Creates the database when missing.
+    """
     db, _, _ = name.rpartition(".")
     if db:
         ensure_database(spark, db)
-    path = write_layer(df, root, fmt, partition_by)
     if table_exists(spark, name):
-        repoint_table(spark, name, path, fmt)
+        repoint_table(spark, name, location, fmt)
     else:
-        register_table(spark, name, path, fmt)
+        register_table(spark, name, location, fmt)
         spark.catalog.refreshTable(name)
-    return path
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
