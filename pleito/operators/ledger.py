@@ -225,3 +225,33 @@ SELECT coalesce(s.chave, l.chave) AS chave,
        coalesce(CASE WHEN isnan(s.honorarios_advogado) THEN 0.0 ELSE s.honorarios_advogado END, 0.0) - coalesce(l.honorarios, 0.0) AS dif_honorarios
 FROM snap s FULL OUTER JOIN led l ON s.chave = l.chave
 """
+
+
+def contract_breaches(ledger: DataFrame, firms: DataFrame) -> DataFrame:
+    """Counted postings billed by a firm outside its contract period.
+
+    ``motivo`` is ``antes_do_contrato`` (posted before ``contratado_em``) or
+    ``apos_encerramento`` (after ``encerrado_em``).  The ledger side is
+    filtered to firm postings before the join; the register side is a small
+    dimension that adaptive execution broadcasts.
+    """
+    billed = ledger.filter(counted(ledger) & F.col("id_escritorio").isNotNull()).select(
+        "id_lancamento", "id_escritorio", "data_lancamento", "valor")
+    reg = firms.select("id_escritorio", "nome", "contratado_em", "encerrado_em")
+    j = billed.join(reg, "id_escritorio")
+    motivo = (F.when(F.col("data_lancamento") < F.col("contratado_em"), "antes_do_contrato")
+              .when(F.col("data_lancamento") > F.col("encerrado_em"), "apos_encerramento"))
+    return j.select("id_lancamento", "id_escritorio", "nome", "data_lancamento", "contratado_em",
+                    "encerrado_em", "valor", motivo.alias("motivo")).filter(
+        F.col("motivo").isNotNull())
+
+
+CONTRACT_BREACHES_SQL = f"""
+SELECT d.id_lancamento, d.id_escritorio, e.nome, d.data_lancamento, e.contratado_em,
+       e.encerrado_em, d.valor,
+       CASE WHEN d.data_lancamento < e.contratado_em THEN 'antes_do_contrato'
+            WHEN d.data_lancamento > e.encerrado_em THEN 'apos_encerramento' END AS motivo
+FROM despesas d JOIN escritorios e ON d.id_escritorio = e.id_escritorio
+WHERE {_COUNTED_SQL.replace("moeda", "d.moeda").replace("situacao", "d.situacao").replace("valor IS", "d.valor IS")}
+  AND (d.data_lancamento < e.contratado_em OR d.data_lancamento > e.encerrado_em)
+"""

@@ -255,3 +255,46 @@ SELECT id_processo,
        count(*)::BIGINT AS n_andamentos
 FROM d GROUP BY id_processo
 """
+
+
+def status_mismatches(status: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Cases whose latest movement status disagrees with their latest extract.
+
+    ``status`` is :func:`current_status` output (by case number); it is
+    re-keyed by the digits of the number and, where two number formats meet,
+    the latest status wins.  Only cases with both a movement status and an
+    extract are compared.  A mismatch points at a source system that has not
+    caught up with the court.
+    """
+    from pleito.functions.columns import case_key
+
+    by_key = (status.filter(F.col("status_atual").isNotNull())
+              .groupBy(case_key("id_processo").alias("chave"))
+              .agg(F.max_by(F.struct("status_atual", "status_desde"), F.col("status_desde"))
+                   .alias("_s")))
+    extract = snapshot.select("chave", F.col("status").alias("status_extrato"), "extraido_em")
+    j = by_key.join(extract, "chave")
+    return j.select("chave", "status_extrato", F.col("_s.status_atual").alias("status_andamento"),
+                    F.col("_s.status_desde").alias("status_desde"), "extraido_em").filter(
+        ~F.col("status_extrato").eqNullSafe(F.col("status_andamento")))
+
+
+STATUS_MISMATCHES_SQL = """
+WITH d AS (SELECT DISTINCT id_andamento, id_processo, ocorrido_em, status_apos FROM andamentos
+           WHERE status_apos IS NOT NULL),
+m AS (
+  SELECT regexp_replace(id_processo, '[^0-9]', '', 'g') AS chave,
+         arg_max(status_apos, (ocorrido_em, id_andamento)) AS status_andamento,
+         max(ocorrido_em) AS status_desde
+  FROM d GROUP BY 1
+), s AS (
+  SELECT * FROM (
+    SELECT regexp_replace(id_processo, '[^0-9]', '', 'g') AS chave, status, extraido_em,
+           row_number() OVER (PARTITION BY regexp_replace(id_processo, '[^0-9]', '', 'g')
+                              ORDER BY extraido_em DESC, carregado_em DESC) AS rn
+    FROM processos) WHERE rn = 1
+)
+SELECT m.chave, s.status AS status_extrato, m.status_andamento, m.status_desde, s.extraido_em
+FROM m JOIN s ON m.chave = s.chave
+WHERE s.status IS DISTINCT FROM m.status_andamento
+"""

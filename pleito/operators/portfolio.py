@@ -481,3 +481,27 @@ DISTINCT_CASES_PER_FIRM_SQL = """
 SELECT escritorio_externo, count(DISTINCT regexp_replace(id_processo, '[^0-9]', '', 'g'))::BIGINT AS casos
 FROM processos GROUP BY escritorio_externo
 """
+
+
+def retired_area_cases(cases: DataFrame, areas: DataFrame) -> DataFrame:
+    """Open cases filed under a practice area no longer in force, per area and owner.
+
+    Such cases need reclassification before area reports can include them.
+    The retired (area, type) pairs are a handful of taxonomy rows.
+    """
+    retired = areas.filter(~F.col("vigente")).select("area_juridica", "tipo_processo")
+    hit = open_cases(cases).join(retired, ["area_juridica", "tipo_processo"], "left_semi")
+    return hit.groupBy("area_juridica", "tipo_processo", "responsavel_interno").agg(
+        F.count(F.lit(1)).alias("casos"),
+        half_up(money_sum("valor_causa")).alias("valor_em_jogo"),
+    )
+
+
+RETIRED_AREA_CASES_SQL = PORTFOLIO_CTE + f"""
+SELECT p.area_juridica, p.tipo_processo, p.responsavel_interno, count(*)::BIGINT AS casos,
+       {rnd(msum("p.valor_causa"))} AS valor_em_jogo
+FROM portfolio p JOIN areas a
+  ON p.area_juridica = a.area_juridica AND p.tipo_processo = a.tipo_processo AND NOT a.vigente
+WHERE p.status = 'Ativo'
+GROUP BY ALL
+"""

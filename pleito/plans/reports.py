@@ -19,7 +19,13 @@ from pleito.operators import movements as mv
 from pleito.operators import portfolio as pf
 from pleito.operators.clean import to_silver
 from pleito.operators.snapshot import portfolio
-from pleito.sources.tables import read_extracts, read_firms, read_ledger, read_movements
+from pleito.sources.tables import (
+    read_areas,
+    read_extracts,
+    read_firms,
+    read_ledger,
+    read_movements,
+)
 
 AsOf = dt.date | str
 
@@ -264,3 +270,22 @@ def case_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from filing to judgment and judgment to final judgment per case."""
     return mv.stage_durations(read_movements(spark, source_dir))
+
+
+def firm_contract_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger postings billed by a firm before its contract began or after it ended."""
+    return ledger.contract_breaches(read_ledger(spark, source_dir), read_firms(spark, source_dir))
+
+
+def retired_area_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open cases under practice areas no longer in force, per area and owner."""
+    return pf.retired_area_cases(current_portfolio(spark, source_dir),
+                                 read_areas(spark, source_dir))
+
+
+def movement_extract_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cases whose docket status disagrees with their latest extract's status."""
+    moves = mv.distinct_movements(read_movements(spark, source_dir),
+                                  ["id_processo", "ocorrido_em", "status_apos", "resultado"])
+    snap = snapshot.current_snapshot(read_extracts(spark, source_dir))
+    return mv.status_mismatches(mv.current_status(moves), snap)
