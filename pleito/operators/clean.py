@@ -37,6 +37,12 @@ def typed(df: DataFrame) -> DataFrame:
     return parse_dates(conform_cases(df))
 
 
+def cast_amounts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Money columns as double; text that is not a number becomes null, not an error."""
+    cols = S.MONEY_COLUMNS if cols is None else cols
+    return df.withColumns({c: F.col(c).try_cast("double") for c in cols})
+
+
 def _as_of_col(as_of: dt.date | str | Column | None) -> Column:
     if as_of is None:
         return F.current_date()

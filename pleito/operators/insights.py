@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pleito import schema as S
 from pleito.functions.columns import count_if, half_up, money_sum, row_mean
 from pleito.operators.clean import closed_cases
+from pleito.operators.kpis import min_support, top_k
 from pleito.operators.sql_reference import SILVER_CTE, msum, rnd
 
 
@@ -41,12 +42,9 @@ def slowest(silver: DataFrame, by: str = "comarca", k: int = 5, min_cases: int =
         F.sum("duracao_dias").alias("_days"),
         F.count(F.lit(1)).alias("total_processos"),
     )
-    return (
-        grouped.filter(F.col("total_processos") >= min_cases)
-        .select(by, row_mean("_days", "total_processos").alias("tempo_medio_dias"), "total_processos")
-        .orderBy(F.col("tempo_medio_dias").desc_nulls_last(), F.col(by).asc_nulls_last())
-        .limit(k)
-    )
+    means = min_support(grouped, "total_processos", min_cases).select(
+        by, row_mean("_days", "total_processos").alias("tempo_medio_dias"), "total_processos")
+    return top_k(means, "tempo_medio_dias", k, [by])
 
 
 def contingency(silver: DataFrame, row: str = "risco_inicial",

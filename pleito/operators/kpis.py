@@ -88,6 +88,23 @@ def served(df: DataFrame, measure: str, keys: list[str]) -> DataFrame:
     return df.orderBy(F.col(measure).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys])
 
 
+def min_support(df: DataFrame, count_col: str, n: int = 5) -> DataFrame:
+    """Groups with at least ``n`` rows (a HAVING on an aggregated count)."""
+    return df.filter(F.col(count_col) >= n)
+
+
+def top_k(df: DataFrame, measure: str, k: int, keys: list[str]) -> DataFrame:
+    """The first ``k`` rows in serving order; planned as a bounded top-k."""
+    return served(df, measure, keys).limit(k)
+
+
+def first_rows(df: DataFrame, n: int, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order`` when given (otherwise any ``n`` rows)."""
+    if order:
+        df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.limit(n)
+
+
 OUTCOME_RATES_SQL = SILVER_CTE + f"""
 SELECT area_juridica,
        {rnd("count(*) FILTER (WHERE resultado_final = 'Ganho')::DOUBLE / count(*) * 100")} AS taxa_sucesso_ganho_pct,

@@ -131,6 +131,31 @@ def medallion(spark: SparkSession, raw: DataFrame, store: Store,
     return row_counts(spark, rows)
 
 
+def insights(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
+    """The published gold tables and the data behind every portfolio chart.
+
+    Gold tables are read by name; the analyses read silver by name, else by
+    path.  Nothing is collected: each entry is a lazy DataFrame.
+    """
+    from pleito.operators import insights as an
+
+    silver = storage.load_layer(spark, store.name(S.SILVER_TABLE), store.path(S.SILVER_TABLE),
+                                store.fmt)
+    points = an.claim_cost_points(silver)
+    out = {t: storage.load_layer(spark, store.name(t), store.path(t), store.fmt)
+           for t in GOLD_TABLES}
+    out.update({
+        "risk_distribution": an.distribution(silver),
+        "firm_spend": an.total_spend(silver),
+        "slowest_districts": an.slowest(silver),
+        "risk_outcome_counts": an.contingency(silver),
+        "risk_outcome_matrix": an.contingency_matrix(silver),
+        "claim_cost_points": points,
+        "claim_cost_density": an.log_density(points),
+    })
+    return out
+
+
 def ingest_csv(spark: SparkSession, csv_path: str, store: Store,
                rejects_table: str = "bronze_rejeitados") -> tuple[DataFrame, DataFrame]:
     """Load CSV extracts (header, UTF-8) into bronze with the declared schema.

@@ -118,3 +118,17 @@ def test_partitioned_write_prunes_by_year(spark, small_dir, root):
     one = storage.read_layer(spark, root).filter(F.col("ano") == 2021)
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ano" in plan
+
+
+def test_insights_reads_published_layers(spark, small_dir, root):
+    from pleito.plans import pipeline
+
+    store = pipeline.Store(root, "insights_db")
+    pipeline.medallion(spark, read_extracts(spark, small_dir), store).collect()
+    out = pipeline.insights(spark, store)
+    assert set(out) >= {"gold_kpi_sucesso_area", "risk_outcome_matrix", "claim_cost_density"}
+    from pleito.plans import reports
+    assert_same_rows(out["gold_kpi_sucesso_area"].collect(),
+                     reports.kpi_outcome_rates(spark, small_dir).collect())
+    assert_same_rows(out["slowest_districts"].collect(),
+                     reports.slowest_districts(spark, small_dir).collect())
