@@ -19,9 +19,30 @@ from pleito.streaming import sinks
 AsOf = dt.date | str
 
 
-def case_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Slowly changing history of each case's status and outcome."""
-    return history.status_versions(read_extracts(spark, source_dir)).select(*history.HISTORY_COLUMNS)
+def case_status_history(spark: SparkSession, source_dir: str, table_root: str | None = None,
+                        incremental_days: int = 3) -> DataFrame:
+    """Slowly changing history of each case's status and outcome, kept by merges.
+
+    History up to the last ``incremental_days`` landing days is built in one
+    pass; each later day's extracts are then merged in: the cases they touch
+    are recomputed, which closes their previous current version.  Every merge
+    publishes a new version of the history layer.
+    """
+    table_root = table_root or storage.new_folder(spark, "status-history")
+    extracts = read_extracts(spark, source_dir)
+    day = utc_date("carregado_em")
+    days = sorted(r[0] for r in extracts.select(day.alias("d")).distinct().collect())
+    split = max(len(days) - incremental_days, 0)
+    landed = extracts.filter(day <= F.lit(days[split - 1])) if split else extracts.limit(0)
+    storage.write_layer(history.status_versions(landed).select(*history.HISTORY_COLUMNS),
+                        table_root)
+    for d in days[split:]:
+        current = storage.read_layer(spark, table_root)
+        new_rows = extracts.filter(day == F.lit(d))
+        merged = history.merge_status_history(current, extracts.filter(day <= F.lit(d)),
+                                              new_rows)
+        storage.write_layer(merged, table_root)
+    return storage.read_layer(spark, table_root)
 
 
 def apply_batch(spark: SparkSession, table_root: str, batch: DataFrame, batch_id: int,

@@ -19,6 +19,7 @@ from pleito.operators import movements as mv
 from pleito.operators import portfolio as pf
 from pleito.operators.clean import to_silver
 from pleito.operators.snapshot import portfolio
+from pleito.sources import storage
 from pleito.sources.tables import (
     read_areas,
     read_extracts,
@@ -42,29 +43,48 @@ def current_portfolio(spark: SparkSession, source_dir: str,
 
 
 # Gold KPIs ---------------------------------------------------------------
-
-def kpi_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of closed cases won and settled per practice area."""
-    return kpis.served(kpis.outcome_rates(silver(spark, source_dir)),
-                       "taxa_sucesso_ganho_pct", ["area_juridica"])
-
-
-def kpi_resolution_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean days to resolution of closed cases per case type and court level."""
-    return kpis.served(kpis.resolution_time(silver(spark, source_dir)),
-                       "tempo_medio_dias", ["tipo_processo", "instancia"])
-
-
-def kpi_cost_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean total cost, court costs, fees and claim of closed cases per outcome."""
-    return kpis.served(kpis.cost_profile(silver(spark, source_dir)),
-                       "custo_medio_total", ["resultado_final"])
-
-
-def kpi_workload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cases per pair of in-house owner and outside firm, over all rows."""
-    return kpis.served(kpis.workload(silver(spark, source_dir)), "total_processos",
-                       ["responsavel_interno", "escritorio_externo"])
+#
+# Each KPI job publishes its gold table (a new version of the layer, the
+# catalog name pointing at it) and serves the stored rows sorted.
+
+def _publish_gold(spark: SparkSession, df: DataFrame, table: str, root: str | None,
+                  database: str) -> DataFrame:
+    root = root or storage.new_folder(spark, table)
+    name = f"{database}.{table}"
+    storage.publish(spark, df, name, root)
+    return spark.table(name)
+
+
+def kpi_outcome_rates(spark: SparkSession, source_dir: str, root: str | None = None,
+                      database: str = "pleito") -> DataFrame:
+    """Share of closed cases won and settled per practice area (gold_kpi_sucesso_area)."""
+    gold = _publish_gold(spark, kpis.outcome_rates(silver(spark, source_dir)),
+                         S.GOLD_OUTCOME_RATES, root, database)
+    return kpis.served(gold, "taxa_sucesso_ganho_pct", ["area_juridica"])
+
+
+def kpi_resolution_time(spark: SparkSession, source_dir: str, root: str | None = None,
+                        database: str = "pleito") -> DataFrame:
+    """Mean days to resolution of closed cases per type and level (gold_kpi_tempo_resolucao)."""
+    gold = _publish_gold(spark, kpis.resolution_time(silver(spark, source_dir)),
+                         S.GOLD_RESOLUTION_TIME, root, database)
+    return kpis.served(gold, "tempo_medio_dias", ["tipo_processo", "instancia"])
+
+
+def kpi_cost_by_outcome(spark: SparkSession, source_dir: str, root: str | None = None,
+                        database: str = "pleito") -> DataFrame:
+    """Mean costs and claim of closed cases per outcome (gold_kpi_custo_resultado)."""
+    gold = _publish_gold(spark, kpis.cost_profile(silver(spark, source_dir)),
+                         S.GOLD_COST_BY_OUTCOME, root, database)
+    return kpis.served(gold, "custo_medio_total", ["resultado_final"])
+
+
+def kpi_workload(spark: SparkSession, source_dir: str, root: str | None = None,
+                 database: str = "pleito") -> DataFrame:
+    """Cases per in-house owner and outside firm, all rows (gold_kpi_distribuicao_responsavel)."""
+    gold = _publish_gold(spark, kpis.workload(silver(spark, source_dir)), S.GOLD_WORKLOAD,
+                         root, database)
+    return kpis.served(gold, "total_processos", ["responsavel_interno", "escritorio_externo"])
 
 
 # Analyses over every silver row -----------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pleito.operators import kpis
 from pleito.plans import reports
 
 
@@ -10,7 +11,7 @@ def _plan(df) -> str:
 
 
 def test_closed_filter_and_columns_reach_the_scan(spark, small_dir):
-    plan = _plan(reports.kpi_outcome_rates(spark, small_dir))
+    plan = _plan(kpis.outcome_rates(reports.silver(spark, small_dir)))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,Finalizado)]" in plan
     assert "ReadSchema: struct<area_juridica:string,status:string,resultado_final:string>" in plan
     assert "Python" not in plan
@@ -23,7 +24,7 @@ def test_silver_is_a_narrow_projection(spark, small_dir):
 
 
 def test_aggregates_combine_before_the_shuffle(spark, small_dir):
-    plan = _plan(reports.kpi_cost_by_outcome(spark, small_dir))
+    plan = _plan(kpis.cost_profile(reports.silver(spark, small_dir)))
     assert "partial_sum" in plan and "partial_count" in plan
 
 
