@@ -22,11 +22,16 @@ DAY_MICROS = 86_400_000_000
 
 
 def distinct_movements(movements: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Distinct movements projected to ``cols`` (``id_andamento`` is always kept)."""
+    """Distinct movements projected to ``cols`` (``id_andamento`` is always kept).
+
+    A redelivery repeats every column, so the distinct projected rows are the
+    distinct movements; grouping on the projected columns keeps the
+    deduplication a hash aggregate.
+    """
     if cols is not None:
         keep = ["id_andamento"] + [c for c in cols if c != "id_andamento"]
         movements = movements.select(*keep)
-    return movements.dropDuplicates(["id_andamento"])
+    return movements.distinct()
 
 
 def busiest_cases(movements: DataFrame, k: int = 10) -> DataFrame:
@@ -37,7 +42,7 @@ def busiest_cases(movements: DataFrame, k: int = 10) -> DataFrame:
     """
     distinct = distinct_movements(movements, ["id_processo"])
     per_case = distinct.groupBy("id_processo").agg(F.count(F.lit(1)).alias("n_andamentos"))
-    total = distinct.agg(F.count(F.lit(1)).cast("double").alias("n"))
+    total = per_case.agg(F.sum("n_andamentos").cast("double").alias("n"))
     top = per_case.orderBy(F.col("n_andamentos").desc(), F.col("id_processo").asc()).limit(k)
     w = Window.orderBy(F.col("n_andamentos").desc(), F.col("id_processo").asc())
     return top.select(

@@ -2,10 +2,10 @@
 
 Inputs are silver rows keyed by ``chave`` (see
 :func:`pleito.operators.snapshot.portfolio`).  Text keys are compared as
-stored and a null key is its own group.  Per-group rankings and running
-totals are computed over pre-aggregated rows (one per distinct duration or
-month) or over salted partitions, so a group holding a third of all cases
-never lands in one task.
+stored and a null key is its own group.  Running totals and quantiles are
+computed over pre-aggregated rows (one per distinct duration or month), and
+per-group top-k uses a partial group limit before the shuffle, so a group
+holding a third of all cases never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -285,29 +285,22 @@ def cost_outliers(cases: DataFrame, by: str = "area_juridica",
 
 
 def top_per_group(df: DataFrame, by: str, order: list[Column], k: int,
-                  rank_col: str = "posicao", salt_buckets: int = 32,
-                  salt_key: str | None = None) -> DataFrame:
+                  rank_col: str = "posicao") -> DataFrame:
     """First ``k`` rows of each ``by`` group under ``order``, numbered 1..k.
 
-    Two passes: the top ``k`` within (group, salt bucket), then the top ``k``
-    of those survivors per group.  A hot group is spread over
-    ``salt_buckets`` tasks, and the second pass sees at most
-    ``k * salt_buckets`` rows per group.
+    A ``row_number() <= k`` filter is planned with a partial group limit
+    before the shuffle, so each map task sends at most ``k`` rows per group
+    and a group holding a third of the rows never lands whole in one task.
     """
-    salt_src = F.col(salt_key) if salt_key else F.monotonically_increasing_id()
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_src), F.lit(salt_buckets)))
-    w1 = Window.partitionBy(by, "_salt").orderBy(*order)
-    first = salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k)
-    w2 = Window.partitionBy(by).orderBy(*order)
-    return (first.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= k)
-            .drop("_salt", "_r"))
+    w = Window.partitionBy(by).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
 def top_claims_per_area(cases: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` largest claims per practice area, ties by case key ascending."""
     ranked = top_per_group(
         cases.select("area_juridica", "chave", "valor_causa"), "area_juridica",
-        [F.col("valor_causa").desc(), F.col("chave").asc()], k, salt_key="chave")
+        [F.col("valor_causa").desc(), F.col("chave").asc()], k)
     return ranked.select("area_juridica", F.col("posicao").cast("int").alias("posicao"),
                          "chave", "valor_causa")
 

@@ -25,21 +25,23 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def latest_by_key(df: DataFrame, key: Column | str, order: list[str],
-                  key_name: str = "chave") -> DataFrame:
+                  key_name: str = "chave", tiebreak: list[str] | None = None) -> DataFrame:
     """Per key, the row with the greatest ``order`` tuple; the key column first.
 
-    ``order`` columns are compared lexicographically; rows tied on all of them
-    must be interchangeable.
+    ``order`` columns are compared lexicographically, then ``tiebreak``;
+    rows tied on all of them must be interchangeable.  Each output column is
+    its own ``max_by`` under the same ordering, so the optimizer drops the
+    aggregates a query does not use and the scan reads only the columns it
+    needs.  The aggregate combines partially before the shuffle, so a key
+    with many rows never gathers them in one task.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     cols = [c for c in df.columns]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]),
-                      F.struct(*[F.col(c) for c in order]))
+    ordering = F.struct(*[F.col(c) for c in order + (tiebreak or [])])
     return (
         df.withColumn(key_name, key_col)
         .groupBy(key_name)
-        .agg(latest.alias("_row"))
-        .select(key_name, *[F.col(f"_row.{c}").alias(c) for c in cols])
+        .agg(*[F.max_by(F.col(c), ordering).alias(c) for c in cols])
     )
 
 
@@ -51,7 +53,7 @@ def current_snapshot(bronze: DataFrame) -> DataFrame:
     ``carregado_em``.
     """
     return latest_by_key(bronze.select(*S.BRONZE_COLUMNS), case_key("id_processo"),
-                         ["extraido_em", "carregado_em"])
+                         ["extraido_em", "carregado_em"], tiebreak=["id_processo"])
 
 
 def portfolio(bronze: DataFrame, as_of: dt.date | str | None = S.DEFAULT_AS_OF) -> DataFrame:
