@@ -62,13 +62,6 @@ def merge_status_history(history: DataFrame, bronze: DataFrame, new_rows: DataFr
     return kept.unionByName(status_versions(affected).select(*HISTORY_COLUMNS))
 
 
-def landing_day(col: str = "carregado_em"):
-    """UTC day on which a snapshot landed."""
-    from pleito.functions.columns import utc_date
-
-    return utc_date(col)
-
-
 def current_state(rows: DataFrame, as_of: dt.date | str = S.DEFAULT_AS_OF) -> DataFrame:
     """Current-state silver per case key from bronze-shaped rows, with ``extraido_em``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pleito import schema as S
-from pleito.functions.columns import case_key, fill_money, money, month_start
+from pleito.functions.columns import fill_money, money, month_start
 from pleito.operators.sql_reference import msum
 
 

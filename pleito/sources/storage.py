@@ -23,7 +23,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 SUCCESS_MARKER = "_SUCCESS"
 _VERSION_RE = re.compile(r"^v\d{16}-[0-9a-f]{8}$")
@@ -296,7 +295,6 @@ def export(df: DataFrame, root: str, fmt: str, max_rows: int | None = None,
 
 
 __all__ = [
-    "AnalysisException",
     "LayerNotFoundError",
     "committed_versions",
     "current_version",
