@@ -303,3 +303,10 @@ SELECT m.chave, s.status AS status_extrato, m.status_andamento, m.status_desde,
 FROM m JOIN s ON m.chave = s.chave
 WHERE s.status IS DISTINCT FROM m.status_andamento
 """
+
+CASE_TIMELINE_SQL = """
+WITH d AS (SELECT DISTINCT id_andamento, id_processo, ocorrido_em, tipo_andamento FROM andamentos)
+SELECT id_processo, list(tipo_andamento ORDER BY ocorrido_em, id_andamento) AS tipos,
+       min(ocorrido_em) AS primeiro, max(ocorrido_em) AS ultimo, count(*)::BIGINT AS n_andamentos
+FROM d GROUP BY id_processo
+"""

@@ -201,3 +201,18 @@ def _csv_sql() -> str:
 
 # The default export is CSV: empty text and NaN money read back as null.
 CAPPED_EXPORT_SQL = _csv_sql()
+
+
+def _csv_text_sql() -> str:
+    cols = []
+    for name in S.CASE_COLUMNS:
+        if name in S.MONEY_COLUMNS:
+            cols.append(f"CASE WHEN {name} IS NULL OR isnan({name}) THEN NULL "
+                        f"ELSE {name}::VARCHAR::DECIMAL(38,2)::VARCHAR END AS {name}")
+        else:
+            cols.append(f"NULLIF({name}, '') AS {name}")
+    return f"SELECT {', '.join(cols)} FROM processos"
+
+
+# Text read back from the CSV export: money with two places, empty text as null.
+CASE_CSV_EXPORT_SQL = _csv_text_sql()
