@@ -23,9 +23,8 @@ from pyspark.sql import types as T
 
 from pleito import schema as S
 from pleito.functions.columns import case_key, money
-from pleito.operators import kpis, ledger
+from pleito.operators import ledger
 from pleito.operators import movements as mv
-from pleito.operators.clean import to_silver
 from pleito.sources import storage
 from pleito.sources.tables import table_path
 from pleito.streaming import sinks
@@ -111,9 +110,25 @@ def run_late_movements(spark: SparkSession, source: str, paths: StreamPaths,
 
 # Keyed state with upserts --------------------------------------------------------------
 
-def _run_upsert(spark: SparkSession, updates: DataFrame, paths: StreamPaths) -> None:
+def _run_upsert(spark: SparkSession, updates: DataFrame, paths: StreamPaths, keys: list[str],
+                compact_every: int = 50, publish_root: str | None = None) -> None:
+    """Run a stateful aggregation in update mode into an upsert table.
+
+    Every ``compact_every`` batches the current view is stored as a compacted
+    base, so reading the table never walks its whole history.  With
+    ``publish_root``, each batch also publishes the current view as a new
+    version of that layer (for small tables that readers poll).
+    """
+    schema = updates.schema
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, paths.table, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            sinks.write_base(sinks.current_view(spark, paths.table, schema, keys),
+                             paths.table, batch_id)
+        if publish_root:
+            storage.write_layer(sinks.current_view(spark, paths.table, schema, keys),
+                                publish_root)
 
     sinks.run_to_end(updates.writeStream.outputMode("update").foreachBatch(sink),
                      paths.checkpoint)
@@ -144,7 +159,7 @@ def run_current_status(spark: SparkSession, source: str, paths: StreamPaths,
         "resultado_atual",
         "n_andamentos",
     )
-    _run_upsert(spark, updates, paths)
+    _run_upsert(spark, updates, paths, ["id_processo"])
     return sinks.current_view(spark, paths.table, updates.schema, ["id_processo"])
 
 
@@ -163,7 +178,7 @@ def run_daily_counts(spark: SparkSession, source: str, paths: StreamPaths,
         F.count(F.lit(1)).alias("n_andamentos"))
     updates = updates.select(mv.utc_date(F.col("_w.start")).alias("dia"), "tipo_andamento",
                              "n_andamentos")
-    _run_upsert(spark, updates, paths)
+    _run_upsert(spark, updates, paths, ["dia", "tipo_andamento"])
     return sinks.current_view(spark, paths.table, updates.schema, ["dia", "tipo_andamento"])
 
 
@@ -178,13 +193,18 @@ def run_movement_sessions(spark: SparkSession, source: str, paths: StreamPaths,
     stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA), dedup_horizon)
     updates = mv.session_chunks(stream.select("id_andamento", "id_processo", "ocorrido_em"),
                                 gap_days)
-    _run_upsert(spark, updates, paths)
+    _run_upsert(spark, updates, paths, ["id_processo", "_chunk"])
     chunks = sinks.current_view(spark, paths.table, updates.schema, ["id_processo", "_chunk"])
     return mv.sessions_from_chunks(chunks, gap_days)
 
 
-def run_firm_ledger_spend(spark: SparkSession, source: str, paths: StreamPaths) -> DataFrame:
-    """Running net spend per firm as ledger postings stream in."""
+def run_firm_ledger_spend(spark: SparkSession, source: str, paths: StreamPaths,
+                          publish_root: str | None = None) -> DataFrame:
+    """Running net spend per firm as ledger postings stream in.
+
+    After every batch the running totals (one row per firm) are published as
+    a new version of the totals layer at ``publish_root``.
+    """
     stream = file_stream(spark, source, S.LEDGER_SCHEMA)
     counted = stream.filter(ledger.counted(stream) & F.col("id_escritorio").isNotNull())
     updates = counted.groupBy("id_escritorio").agg(
@@ -193,38 +213,118 @@ def run_firm_ledger_spend(spark: SparkSession, source: str, paths: StreamPaths)
         F.max("data_lancamento").alias("ultimo_lancamento"),
     ).select("id_escritorio", F.col("_total").cast("double").alias("total"), "n_lancamentos",
              "ultimo_lancamento")
-    _run_upsert(spark, updates, paths)
+    publish_root = publish_root or f"{paths.table}-publicado"
+    _run_upsert(spark, updates, paths, ["id_escritorio"], publish_root=publish_root)
     return sinks.current_view(spark, paths.table, updates.schema, ["id_escritorio"])
 
 
+CASE_STATE_SCHEMA = ("extraido long, carregado long, id_processo string, area_juridica string, "
+                     "fechado int, ganho int, acordo int")
+DELTA_SCHEMA = "area_juridica string, d_fechados long, d_ganhos long, d_acordos long"
+
+
+def outcome_deltas_fn():
+    """Per-case state function emitting changes to the per-area outcome counters.
+
+    State holds the case's latest snapshot (extraction time, landing time,
+    case number) and its contribution (area, closed, won, settled).  A newer
+    snapshot retracts the old contribution and adds the new one; an older or
+    equal one changes nothing, so arrival order and replays never matter.
+    Built here, self-contained, so it ships to Python workers by value.
+    """
+    import pandas as pd
+
+    cols = ["area_juridica", "d_fechados", "d_ganhos", "d_acordos"]
+
+    def deltas(key, batches, state):
+        best = None
+        for pdf in batches:
+            order = pdf.sort_values(["extraido", "carregado", "id_processo"], kind="stable")
+            row = order.iloc[-1]
+            cand = (int(row["extraido"]), int(row["carregado"]), str(row["id_processo"]),
+                    None if pd.isna(row["area_juridica"]) else row["area_juridica"],
+                    int(row["fechado"]), int(row["ganho"]), int(row["acordo"]))
+            if best is None or cand[:3] > best[:3]:
+                best = cand
+        old = state.get if state.exists else None
+        if best is None or (old is not None and tuple(old[:3]) >= best[:3]):
+            yield pd.DataFrame({c: [] for c in cols})
+            return
+        rows = []
+        if old is not None:
+            rows.append((old[3], -old[4], -old[5], -old[6]))
+        rows.append((best[3], best[4], best[5], best[6]))
+        state.update(best)
+        yield pd.DataFrame(rows, columns=cols)
+
+    return deltas
+
+
+def rates_from_counters(counters: DataFrame) -> DataFrame:
+    """Outcome rates per area from summed counter deltas (areas with closed cases)."""
+    from pleito.functions.columns import pct_of
+
+    total = counters.groupBy("area_juridica").agg(
+        F.sum("d_fechados").alias("total_processos_finalizados"),
+        F.sum("d_ganhos").alias("_won"), F.sum("d_acordos").alias("_settled"))
+    return total.filter(F.col("total_processos_finalizados") > 0).select(
+        "area_juridica",
+        pct_of("_won", "total_processos_finalizados").alias("taxa_sucesso_ganho_pct"),
+        pct_of("_settled", "total_processos_finalizados").alias("taxa_acordo_pct"),
+        F.col("total_processos_finalizados").cast("bigint").alias("total_processos_finalizados"))
+
+
 def run_streaming_outcome_rates(spark: SparkSession, source: str, paths: StreamPaths,
-                                rates_root: str | None = None) -> DataFrame:
+                                rates_root: str | None = None,
+                                compact_every: int = 50) -> DataFrame:
     """Win and settlement rates per area, each case counted once at its latest extract.
 
-    Keyed state per case keeps its latest snapshot (by extraction time, then
-    landing time); after every batch the rates are recomputed from the
-    current cases and published as a new version of the rates table.
+    Keyed state per case (``applyInPandasWithState``) keeps the case's latest
+    snapshot and turns every newer snapshot into counter changes: the old
+    contribution retracted, the new one added.  Each batch's changes are
+    summed per area and stored under the batch id; the rates are the summed
+    counters, published as a new version of the rates layer after every
+    batch.  Work per batch is proportional to the batch, not the portfolio.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     stream = file_stream(spark, source, S.BRONZE_SCHEMA)
-    latest = F.max_by(F.struct(*[F.col(c) for c in S.CASE_COLUMNS]),
-                      F.struct("extraido_em", "carregado_em"))
-    updates = stream.groupBy(case_key("id_processo").alias("chave")).agg(
-        latest.alias("_row"), F.max(F.struct("extraido_em", "carregado_em")).alias("_at")
-    ).select("chave", *[F.col(f"_row.{c}").alias(c) for c in S.CASE_COLUMNS],
-             F.col("_at.extraido_em").alias("extraido_em"),
-             F.col("_at.carregado_em").alias("carregado_em"))
-    schema = updates.schema
+    closed = F.col("status") == S.STATUS_CLOSED
+    keyed = stream.select(
+        case_key("id_processo").alias("chave"),
+        F.unix_micros("extraido_em").alias("extraido"),
+        F.unix_micros("carregado_em").alias("carregado"),
+        "id_processo",
+        "area_juridica",
+        F.coalesce(closed, F.lit(False)).cast("int").alias("fechado"),
+        F.coalesce(closed & (F.col("resultado_final") == S.OUTCOME_WON), F.lit(False))
+        .cast("int").alias("ganho"),
+        F.coalesce(closed & (F.col("resultado_final") == S.OUTCOME_SETTLED), F.lit(False))
+        .cast("int").alias("acordo"),
+    )
+    deltas = keyed.groupBy("chave").applyInPandasWithState(
+        outcome_deltas_fn(), DELTA_SCHEMA, CASE_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
     rates_root = rates_root or f"{paths.table}-taxas"
+    counter_schema = T._parse_datatype_string(DELTA_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, paths.table, batch_id)
-        cases = sinks.current_view(spark, paths.table, schema, ["chave"])
-        storage.write_layer(kpis.outcome_rates(to_silver(cases)), rates_root)
-
-    sinks.run_to_end(updates.writeStream.outputMode("update").foreachBatch(sink),
+        per_area = batch.groupBy("area_juridica").agg(
+            F.sum("d_fechados").alias("d_fechados"), F.sum("d_ganhos").alias("d_ganhos"),
+            F.sum("d_acordos").alias("d_acordos"))
+        sinks.write_batch(per_area, paths.table, batch_id)
+        counters = sinks.read_batches(spark, paths.table, counter_schema).drop(
+            sinks.BATCH_COLUMN)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compacted = counters.groupBy("area_juridica").agg(
+                *[F.sum(c).alias(c) for c in ("d_fechados", "d_ganhos", "d_acordos")])
+            sinks.write_base(compacted, paths.table, batch_id)
+        storage.write_layer(rates_from_counters(counters), rates_root)
+
+    sinks.run_to_end(deltas.writeStream.outputMode("append").foreachBatch(sink),
                      paths.checkpoint)
-    cases = sinks.current_view(spark, paths.table, schema, ["chave"])
-    return kpis.outcome_rates(to_silver(cases))
+    counters = sinks.read_batches(spark, paths.table, counter_schema).drop(sinks.BATCH_COLUMN)
+    return rates_from_counters(counters)
 
 
 # Jobs over a folder of source tables ---------------------------------------------

@@ -135,3 +135,18 @@ def test_firm_ledger_stream_matches_batch(spark, small_dir, landing):
         F.sum(F.col("valor").cast("decimal(28,2)")).cast("double").alias("total"),
         F.count(F.lit(1)).alias("n"), F.max("data_lancamento").alias("u"))
     assert_same_rows(out.collect(), want.collect())
+
+
+def test_outcome_rates_count_each_case_once_at_its_latest_extract(spark, small_dir, landing):
+    from pleito.operators import kpis
+    from pleito.operators.snapshot import portfolio
+
+    rows = read_extracts(spark, small_dir)
+    paths = _paths()
+    # Deliver newest landings first, so older snapshots arrive after newer ones.
+    parts = _deliveries(rows, "carregado_em", 3)[::-1]
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{landing}/entrega-{i}")
+        out = jobs.run_streaming_outcome_rates(spark, landing, paths)
+    want = kpis.outcome_rates(portfolio(rows))
+    assert_same_rows(out.collect(), want.collect())
