@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pleito import schema as S
 from pleito.functions.columns import utc_date
 
 DAY_MICROS = 86_400_000_000
@@ -310,3 +311,106 @@ SELECT id_processo, list(tipo_andamento ORDER BY ocorrido_em, id_andamento) AS t
        min(ocorrido_em) AS primeiro, max(ocorrido_em) AS ultimo, count(*)::BIGINT AS n_andamentos
 FROM d GROUP BY id_processo
 """
+
+
+AGE_BANDS = [(30, "0-30"), (90, "31-90"), (180, "91-180")]
+NO_MOVEMENT = "sem_andamento"
+
+
+def open_case_aging(cases: DataFrame, movements: DataFrame, as_of) -> DataFrame:
+    """Open cases per owner by days since their last docket movement at ``as_of``.
+
+    Movements are reduced to one latest date per case key before the join,
+    so the join meets one row per case on each side.  Cases without any
+    movement fall in ``sem_andamento``.
+    """
+    from pleito.functions.columns import case_key
+
+    last = movements.groupBy(case_key("id_processo").alias("chave")).agg(
+        F.max("ocorrido_em").alias("_last"))
+    open_rows = cases.filter(F.col("status") == S.STATUS_OPEN).select("chave", "responsavel_interno")
+    j = open_rows.join(last, "chave", "left")
+    idade = F.datediff(F.lit(as_of), utc_date("_last"))
+    band = F.when(F.col("_last").isNull(), F.lit(NO_MOVEMENT))
+    for limit, label in AGE_BANDS:
+        band = band.when(idade <= limit, label)
+    band = band.otherwise("181+")
+    return j.groupBy("responsavel_interno", band.alias("faixa")).agg(
+        F.count(F.lit(1)).alias("casos"))
+
+
+SETTLEMENT_KIND = "Acordo Homologado"
+
+
+def settlement_ratios(cases: DataFrame, movements: DataFrame) -> DataFrame:
+    """Settled amount over claim value for settled cases, per practice area.
+
+    The settled amount is the ``valor`` of a case's latest ``Acordo
+    Homologado`` movement carrying an amount (latest by time, then id).
+    Settled cases are closed cases of the current portfolio with outcome
+    ``Acordo`` and a positive claim.
+    """
+    from pleito.functions.columns import case_key, money
+
+    amounts = (movements.filter((F.col("tipo_andamento") == SETTLEMENT_KIND)
+                                & F.col("valor").isNotNull() & ~F.isnan("valor"))
+               .groupBy(case_key("id_processo").alias("chave"))
+               .agg(F.max_by("valor", F.struct("ocorrido_em", "id_andamento")).alias("_acordo")))
+    settled = cases.filter((F.col("status") == S.STATUS_CLOSED)
+                           & (F.col("resultado_final") == S.OUTCOME_SETTLED)
+                           & (F.col("valor_causa") > 0)).select("chave", "area_juridica",
+                                                                "valor_causa")
+    j = settled.join(amounts, "chave")
+    return j.groupBy("area_juridica").agg(
+        F.count(F.lit(1)).alias("acordos"),
+        F.avg(F.col("_acordo") / F.col("valor_causa")).alias("razao_media"),
+        (F.sum(money("_acordo")).cast("double") / F.sum(money("valor_causa")).cast("double"))
+        .alias("razao_agregada"),
+    )
+
+
+def _aging_sql() -> str:
+    from pleito.operators.sql_reference import PORTFOLIO_CTE
+
+    return PORTFOLIO_CTE + """
+, last AS (
+  SELECT regexp_replace(id_processo, '[^0-9]', '', 'g') AS chave, max(ocorrido_em) AS l
+  FROM andamentos GROUP BY 1
+), j AS (
+  SELECT p.responsavel_interno,
+         datediff('day', (last.l AT TIME ZONE 'UTC')::DATE, DATE '2024-06-30') AS idade,
+         last.l IS NULL AS sem
+  FROM portfolio p LEFT JOIN last ON p.chave = last.chave
+  WHERE p.status = 'Ativo'
+)
+SELECT responsavel_interno,
+       CASE WHEN sem THEN 'sem_andamento' WHEN idade <= 30 THEN '0-30' WHEN idade <= 90 THEN '31-90'
+            WHEN idade <= 180 THEN '91-180' ELSE '181+' END AS faixa,
+       count(*)::BIGINT AS casos
+FROM j GROUP BY ALL
+"""
+
+
+def _settlement_sql() -> str:
+    from pleito.operators.sql_reference import PORTFOLIO_CTE
+
+    return PORTFOLIO_CTE + """
+, a AS (
+  SELECT regexp_replace(id_processo, '[^0-9]', '', 'g') AS chave,
+         arg_max(valor, (ocorrido_em, id_andamento)) AS acordo
+  FROM andamentos
+  WHERE tipo_andamento = 'Acordo Homologado' AND valor IS NOT NULL AND NOT isnan(valor)
+  GROUP BY 1
+)
+SELECT p.area_juridica, count(*)::BIGINT AS acordos,
+       avg(a.acordo / p.valor_causa) AS razao_media,
+       sum(a.acordo::VARCHAR::DECIMAL(38,2))::DOUBLE
+         / sum(p.valor_causa::VARCHAR::DECIMAL(38,2))::DOUBLE AS razao_agregada
+FROM portfolio p JOIN a ON p.chave = a.chave
+WHERE p.status = 'Finalizado' AND p.resultado_final = 'Acordo' AND p.valor_causa > 0
+GROUP BY p.area_juridica
+"""
+
+
+OPEN_CASE_AGING_SQL = _aging_sql()
+SETTLEMENT_RATIOS_SQL = _settlement_sql()

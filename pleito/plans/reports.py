@@ -309,3 +309,18 @@ def movement_extract_mismatch(spark: SparkSession, source_dir: str) -> DataFrame
                                   ["id_processo", "ocorrido_em", "status_apos", "resultado"])
     snap = snapshot.current_snapshot(read_extracts(spark, source_dir))
     return mv.status_mismatches(mv.current_status(moves), snap)
+
+
+def open_case_aging(spark: SparkSession, source_dir: str,
+                    as_of: AsOf = S.DEFAULT_AS_OF) -> DataFrame:
+    """Open cases per owner by days since their last docket movement."""
+    if isinstance(as_of, str):
+        as_of = dt.date.fromisoformat(as_of)
+    return mv.open_case_aging(current_portfolio(spark, source_dir, as_of),
+                              read_movements(spark, source_dir), as_of)
+
+
+def settlement_value_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled amount over claim value of settled cases, per practice area."""
+    return mv.settlement_ratios(current_portfolio(spark, source_dir),
+                                read_movements(spark, source_dir))
