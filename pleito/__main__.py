@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of source tables.
 
-    spark-submit -m pleito run kpi_outcome_rates /data/legal/extracts --output /data/out/taxas
+    spark-submit --py-files pleito.zip pleito/__main__.py run kpi_outcome_rates \
+        /data/legal/extracts --output /data/out/taxas
     python -m pleito list
 
 ``run`` writes the job's result as a new version of the layer at
