@@ -95,7 +95,10 @@ def open_backlog_by_month(cases: DataFrame,
         ).alias("e")
     ).filter(F.col("e").isNotNull()).select("e.m", "e.d")
     per_month = deltas.groupBy("m").agg(F.sum("d").cast("bigint").alias("d"))
-    first = filed.agg(F.min(start_m).alias("first"))
+    # Closing deltas never precede their filing month, so the earliest month
+    # with a delta is the earliest filing month; reusing the monthly table
+    # keeps the portfolio computed once.
+    first = per_month.agg(F.min("m").alias("first"))
     span = F.when(F.col("first") <= last,
                   F.sequence(F.col("first"), last, F.expr("INTERVAL 1 MONTH")))
     months = first.select(F.explode(span).alias("m"))
