@@ -82,11 +82,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders under ``root`` that carry a commit marker.
+
+    One glob over ``root/*/_SUCCESS`` instead of a probe per folder, so the
+    cost stays one listing call on object stores however long the history.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, root)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/{SUCCESS_MARKER}")
+    found = fs.globStatus(pattern)
+    if found is None:
         return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return [st.getPath().getParent().getName() for st in found]
 
 
 # Versioned layers ----------------------------------------------------------
@@ -97,9 +105,8 @@ def _new_version_name() -> str:
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders of a layer, oldest first."""
-    names = sorted(n for n in _list_dirs(spark, root) if _VERSION_RE.match(n))
-    return [f"{root.rstrip('/')}/{n}" for n in names
-            if path_exists(spark, f"{root.rstrip('/')}/{n}/{SUCCESS_MARKER}")]
+    names = sorted(n for n in committed_folders(spark, root) if _VERSION_RE.match(n))
+    return [f"{root.rstrip('/')}/{n}" for n in names]
 
 
 def current_version(spark: SparkSession, root: str) -> str:

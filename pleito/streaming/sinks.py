@@ -42,13 +42,12 @@ def _committed(spark: SparkSession, root: str,
                pattern: re.Pattern) -> dict[int, tuple[int, str]]:
     """Committed folders per id: (write time, path) of the newest attempt."""
     found: dict[int, tuple[int, str]] = {}
-    for name in storage._list_dirs(spark, root):
+    for name in storage.committed_folders(spark, root):
         m = pattern.match(name)
-        path = f"{root.rstrip('/')}/{name}"
-        if m and storage.path_exists(spark, f"{path}/{storage.SUCCESS_MARKER}"):
+        if m:
             key, written = int(m.group(1)), int(m.group(2))
             if key not in found or written > found[key][0]:
-                found[key] = (written, path)
+                found[key] = (written, f"{root.rstrip('/')}/{name}")
     return found
 
 
