@@ -56,6 +56,38 @@ def money_sum(c: str | Column) -> Column:
     return F.sum(money(c)).cast("double")
 
 
+RATIO_TYPE = T.DecimalType(38, 18)
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a double column that does not depend on summation order.
+
+    Values are summed as ``decimal(38, 18)`` (each rounded from its shortest
+    decimal form), so the result is the same under any partitioning and run
+    after run.  Meant for bounded values such as ratios.
+    """
+    x = _col(c).try_cast(RATIO_TYPE)
+    return F.sum(x).cast("double") / F.count(x)
+
+
+def money_mean(c: str | Column) -> Column:
+    """Mean of money from its exact sum to the cent (null values ignored)."""
+    return F.sum(money(c)).cast("double") / F.count(money(c))
+
+
+def money_stddev_pop(c: str | Column) -> Column:
+    """Population standard deviation of money from exact sums of x and x squared.
+
+    The sums are exact decimals, so the result does not depend on the
+    order in which partitions are combined.
+    """
+    x = money(c)
+    n = F.count(x)
+    mean = F.sum(x).cast("double") / n
+    mean_sq = F.sum(x * x).cast("double") / n
+    return F.sqrt(F.greatest(mean_sq - mean * mean, F.lit(0.0)))
+
+
 def half_up(c: str | Column, scale: int = 2) -> Column:
     """Round half up to ``scale`` decimals (Spark's ``round``)."""
     return F.round(_col(c), scale)

@@ -350,7 +350,7 @@ def settlement_ratios(cases: DataFrame, movements: DataFrame) -> DataFrame:
     Settled cases are closed cases of the current portfolio with outcome
     ``Acordo`` and a positive claim.
     """
-    from pleito.functions.columns import case_key, money
+    from pleito.functions.columns import case_key, exact_mean, money
 
     amounts = (movements.filter((F.col("tipo_andamento") == SETTLEMENT_KIND)
                                 & F.col("valor").isNotNull() & ~F.isnan("valor"))
@@ -363,7 +363,7 @@ def settlement_ratios(cases: DataFrame, movements: DataFrame) -> DataFrame:
     j = settled.join(amounts, "chave")
     return j.groupBy("area_juridica").agg(
         F.count(F.lit(1)).alias("acordos"),
-        F.avg(F.col("_acordo") / F.col("valor_causa")).alias("razao_media"),
+        exact_mean(F.col("_acordo") / F.col("valor_causa")).alias("razao_media"),
         (F.sum(money("_acordo")).cast("double") / F.sum(money("valor_causa")).cast("double"))
         .alias("razao_agregada"),
     )
@@ -403,7 +403,7 @@ def _settlement_sql() -> str:
   GROUP BY 1
 )
 SELECT p.area_juridica, count(*)::BIGINT AS acordos,
-       avg(a.acordo / p.valor_causa) AS razao_media,
+       sum((a.acordo / p.valor_causa)::VARCHAR::DECIMAL(38,18))::DOUBLE / count(*) AS razao_media,
        sum(a.acordo::VARCHAR::DECIMAL(38,2))::DOUBLE
          / sum(p.valor_causa::VARCHAR::DECIMAL(38,2))::DOUBLE AS razao_agregada
 FROM portfolio p JOIN a ON p.chave = a.chave

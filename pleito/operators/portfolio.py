@@ -17,7 +17,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleito import schema as S
-from pleito.functions.columns import case_key, count_if, half_up, money_sum, month_start, pct_of
+from pleito.functions.columns import (
+    case_key,
+    count_if,
+    exact_mean,
+    half_up,
+    money_mean,
+    money_stddev_pop,
+    money_sum,
+    month_start,
+    pct_of,
+)
 from pleito.operators.clean import closed_cases, open_cases
 from pleito.operators.sql_reference import PORTFOLIO_CTE, msum, rnd
 
@@ -258,7 +268,7 @@ def cost_to_claim_ratio(cases: DataFrame, by: str = "resultado_final") -> DataFr
     """Cost relative to the amount in dispute per outcome of closed cases.
 
     ``razao_agregada`` divides the exact sums; ``razao_media`` is the mean of
-    the per-case ratios.
+    the per-case ratios, summed order-independently.
     """
     return (
         closed_cases(cases).filter(F.col("valor_causa") > 0)
@@ -266,7 +276,7 @@ def cost_to_claim_ratio(cases: DataFrame, by: str = "resultado_final") -> DataFr
         .agg(
             F.count(F.lit(1)).alias("n"),
             (money_sum("custo_total_processo") / money_sum("valor_causa")).alias("razao_agregada"),
-            F.avg(F.col("custo_total_processo") / F.col("valor_causa")).alias("razao_media"),
+            exact_mean(F.col("custo_total_processo") / F.col("valor_causa")).alias("razao_media"),
         )
     )
 
@@ -275,13 +285,14 @@ def cost_outliers(cases: DataFrame, by: str = "area_juridica",
                   value: str = "custo_total_processo", sigmas: float = 3.0) -> DataFrame:
     """Closed cases whose cost exceeds their group's mean by more than ``sigmas`` standard deviations.
 
-    Group statistics (mean, population deviation) come from one aggregate and
-    are joined back null-safely; the statistics side has one row per group,
+    Group statistics (mean, population deviation) come from one aggregate of
+    exact money sums, so they do not depend on partitioning, and are joined
+    back null-safely; the statistics side has one row per group,
     so adaptive execution broadcasts it when it is small.
     """
     closed = closed_cases(cases).select("chave", by, value)
-    stats = closed.groupBy(F.col(by).alias("_g")).agg(F.avg(value).alias("media"),
-                                                      F.stddev_pop(value).alias("desvio"))
+    stats = closed.groupBy(F.col(by).alias("_g")).agg(money_mean(value).alias("media"),
+                                                      money_stddev_pop(value).alias("desvio"))
     joined = closed.join(stats, closed[by].eqNullSafe(stats["_g"])).select(
         "chave", by, value, "media", "desvio")
     return joined.filter(F.col(value) > F.col("media") + F.lit(sigmas) * F.col("desvio"))
@@ -402,10 +413,8 @@ SURVIVAL_SQL = PORTFOLIO_CTE + """
   FROM per_t
 )
 SELECT tipo_processo, t::INTEGER AS t, em_risco::BIGINT AS em_risco, eventos::BIGINT AS eventos,
-       exp(sum(ln(greatest(1 - eventos / em_risco, 1e-300))) OVER (PARTITION BY tipo_processo ORDER BY t
-           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
-       * CASE WHEN min(1 - eventos / em_risco) OVER (PARTITION BY tipo_processo ORDER BY t
-           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) = 0 THEN 0 ELSE 1 END AS sobrevivencia
+       product(1 - eventos::DOUBLE / em_risco) OVER (PARTITION BY tipo_processo ORDER BY t
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sobrevivencia
 FROM risk WHERE eventos > 0
 """
 
@@ -432,15 +441,19 @@ GROUP BY ALL
 COST_TO_CLAIM_RATIO_SQL = PORTFOLIO_CTE + f"""
 SELECT resultado_final, count(*)::BIGINT AS n,
        {msum("custo_total_processo")} / {msum("valor_causa")} AS razao_agregada,
-       avg(custo_total_processo / valor_causa) AS razao_media
+       sum((custo_total_processo / valor_causa)::VARCHAR::DECIMAL(38,18))::DOUBLE / count(*) AS razao_media
 FROM portfolio WHERE status = 'Finalizado' AND valor_causa > 0
 GROUP BY resultado_final
 """
 
 COST_OUTLIERS_SQL = PORTFOLIO_CTE + """
 , c AS (SELECT chave, area_juridica, custo_total_processo FROM portfolio WHERE status = 'Finalizado'),
-s AS (SELECT area_juridica, avg(custo_total_processo) AS media,
-             stddev_pop(custo_total_processo) AS desvio FROM c GROUP BY area_juridica)
+m AS (SELECT area_juridica,
+             sum(custo_total_processo::VARCHAR::DECIMAL(38,2))::DOUBLE / count(*) AS media,
+             sum(custo_total_processo::VARCHAR::DECIMAL(38,2) * custo_total_processo::VARCHAR::DECIMAL(38,2))::DOUBLE
+               / count(*) AS media_q
+      FROM c GROUP BY area_juridica),
+s AS (SELECT area_juridica, media, sqrt(greatest(media_q - media * media, 0.0)) AS desvio FROM m)
 SELECT c.chave, c.area_juridica, c.custo_total_processo, s.media, s.desvio
 FROM c JOIN s ON c.area_juridica IS NOT DISTINCT FROM s.area_juridica
 WHERE c.custo_total_processo > s.media + 3 * s.desvio
