@@ -275,17 +275,51 @@ def rates_from_counters(counters: DataFrame) -> DataFrame:
 
 
 def run_streaming_outcome_rates(spark: SparkSession, source: str, paths: StreamPaths,
-                                rates_root: str | None = None,
+                                rates_root: str | None = None, incremental: bool = False,
                                 compact_every: int = 50) -> DataFrame:
     """Win and settlement rates per area, each case counted once at its latest extract.
 
-    Keyed state per case (``applyInPandasWithState``) keeps the case's latest
-    snapshot and turns every newer snapshot into counter changes: the old
-    contribution retracted, the new one added.  Each batch's changes are
-    summed per area and stored under the batch id; the rates are the summed
-    counters, published as a new version of the rates layer after every
-    batch.  Work per batch is proportional to the batch, not the portfolio.
+    Two strategies, same result:
+
+    * default: a JVM streaming aggregation keeps each case's latest snapshot
+      (newest extraction, then landing, then case number) and upserts the
+      changed cases; after every batch the rates are recomputed from the
+      current cases (one scan of a table with one row per case).
+    * ``incremental=True``: ``applyInPandasWithState`` keeps each case's
+      latest snapshot and turns every newer snapshot into counter changes
+      (old contribution retracted, new one added); per-batch work follows
+      the batch, at the price of a Python call per updated case.
+
+    Either way the rates are published as a new version of the rates layer
+    after every batch.
     """
+    if incremental:
+        return _run_incremental_rates(spark, source, paths, rates_root, compact_every)
+    from pleito.operators.kpis import outcome_rates
+
+    stream = file_stream(spark, source, S.BRONZE_SCHEMA)
+    keep = ["area_juridica", "status", "resultado_final", "extraido_em"]
+    ordering = F.struct("extraido_em", "carregado_em", "id_processo")
+    updates = stream.groupBy(case_key("id_processo").alias("chave")).agg(
+        *[F.max_by(F.col(c), ordering).alias(c) for c in keep])
+    schema = updates.schema
+    rates_root = rates_root or f"{paths.table}-taxas"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch, paths.table, batch_id)
+        cases = sinks.current_view(spark, paths.table, schema, ["chave"])
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            sinks.write_base(cases, paths.table, batch_id)
+        storage.write_layer(outcome_rates(cases), rates_root)
+
+    sinks.run_to_end(updates.writeStream.outputMode("update").foreachBatch(sink),
+                     paths.checkpoint)
+    return outcome_rates(sinks.current_view(spark, paths.table, schema, ["chave"]))
+
+
+def _run_incremental_rates(spark: SparkSession, source: str, paths: StreamPaths,
+                           rates_root: str | None, compact_every: int) -> DataFrame:
+    """Rates from per-case state emitting counter changes (see above)."""
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     stream = file_stream(spark, source, S.BRONZE_SCHEMA)

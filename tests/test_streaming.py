@@ -137,7 +137,9 @@ def test_firm_ledger_stream_matches_batch(spark, small_dir, landing):
     assert_same_rows(out.collect(), want.collect())
 
 
-def test_outcome_rates_count_each_case_once_at_its_latest_extract(spark, small_dir, landing):
+@pytest.mark.parametrize("incremental", [False, True])
+def test_outcome_rates_count_each_case_once_at_its_latest_extract(spark, small_dir, landing,
+                                                                  incremental):
     from pleito.operators import kpis
     from pleito.operators.snapshot import portfolio
 
@@ -147,6 +149,6 @@ def test_outcome_rates_count_each_case_once_at_its_latest_extract(spark, small_d
     parts = _deliveries(rows, "carregado_em", 3)[::-1]
     for i, part in enumerate(parts):
         part.write.parquet(f"{landing}/entrega-{i}")
-        out = jobs.run_streaming_outcome_rates(spark, landing, paths)
+        out = jobs.run_streaming_outcome_rates(spark, landing, paths, incremental=incremental)
     want = kpis.outcome_rates(portfolio(rows))
     assert_same_rows(out.collect(), want.collect())
