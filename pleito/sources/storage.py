@@ -160,9 +160,13 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
     """Register an external table at ``location``; a no-op if it already exists."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING {fmt} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING {fmt} LOCATION {_literal(location)}")
 
 
 def repoint_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
@@ -176,7 +180,7 @@ def repoint_table(spark: SparkSession, name: str, location: str, fmt: str = "par
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
         register_table(spark, name, location, fmt)
     else:
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION {_literal(location)}")
     spark.catalog.refreshTable(name)
 
 
