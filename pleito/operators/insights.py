@@ -55,16 +55,20 @@ def contingency(silver: DataFrame, row: str = "risco_inicial",
 
 def contingency_matrix(silver: DataFrame, row: str = "risco_inicial",
                        col: str = "resultado_final",
-                       values: list[str] | None = None) -> DataFrame:
+                       values: list[str] | None = None, discover: bool = False) -> DataFrame:
     """Wide contingency table of closed rows: one row per ``row`` value.
 
-    Rows with a null in either key are left out.  One count column per
-    declared value (0 when absent), so the schema never depends on the data;
-    other values add to no column.  Conditional counts in one aggregate give
-    the same table as a pivot without its extra shuffle.
+    Rows with a null in either key are left out.  By default there is one
+    count column per declared value (0 when absent), so the schema never
+    depends on the data; other values add to no column, and conditional
+    counts in one aggregate give the table without a pivot's extra shuffle.
+    With ``discover=True`` the columns are the values present, found by
+    Spark's pivot (bounded by ``spark.sql.pivotMaxValues``).
     """
-    values = S.CLOSED_OUTCOMES if values is None else values
     base = closed_cases(silver).filter(F.col(row).isNotNull() & F.col(col).isNotNull())
+    if discover:
+        return base.groupBy(row).pivot(col).count().na.fill(0)
+    values = S.CLOSED_OUTCOMES if values is None else values
     return base.groupBy(row).agg(*[count_if(F.col(col) == v).alias(v) for v in values])
 
 

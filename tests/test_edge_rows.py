@@ -158,3 +158,10 @@ def test_chi_square_against_hand_computation(spark):
     assert r.p_valor == pytest.approx(math.exp(-chi / 2))
     assert r.v_cramer == pytest.approx(math.sqrt(chi / (n * 1)))
     assert F is not None
+
+
+def test_matrix_can_discover_its_columns(silver):
+    wide = insights.contingency_matrix(silver, discover=True)
+    assert sorted(wide.columns) == sorted(["risco_inicial", "Acordo", "Ganho", "Perdido"])
+    assert_same_rows(wide.select("risco_inicial", "Acordo", "Ganho", "Perdido").collect(),
+                     [("Alto", 0, 1, 2), ("Baixo", 1, 1, 0)])
