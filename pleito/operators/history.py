@@ -20,34 +20,58 @@ from pleito.operators.snapshot import latest_by_key
 HISTORY_COLUMNS = ["chave", "valido_de", "valido_ate", "status", "resultado_final", "atual"]
 
 
-def status_versions(bronze: DataFrame) -> DataFrame:
+DAY_MICROS = 86_400_000_000
+
+
+def status_versions(bronze: DataFrame, chunk_days: int = 7) -> DataFrame:
     """Versions of each case's (status, outcome) with validity intervals.
 
     Distinct snapshots per case key are ordered by extraction time;
     consecutive snapshots with equal (status, outcome), nulls equal, form one
     version.  ``valido_ate`` is the next version's start (null for the
     current one, flagged ``atual``).
+
+    Snapshots are ordered within (case, ``chunk_days`` window) groups, and
+    only per-chunk summaries are ordered per case, so a case with a very long
+    history is spread over many tasks instead of sorted in one.
     """
     snaps = (bronze.select(case_key("id_processo").alias("chave"), "extraido_em", "carregado_em",
                            "status", "resultado_final")
-             .dropDuplicates(["chave", "extraido_em", "status", "resultado_final"]))
-    w = Window.partitionBy("chave").orderBy("extraido_em", "carregado_em")
-    prev_status = F.lag("status").over(w)
-    prev_result = F.lag("resultado_final").over(w)
-    first = F.row_number().over(w) == 1
-    changed = first | ~F.col("status").eqNullSafe(prev_status) | ~F.col(
-        "resultado_final").eqNullSafe(prev_result)
-    starts = snaps.withColumn("_start", changed).filter("_start")
-    wv = Window.partitionBy("chave").orderBy("extraido_em", "carregado_em")
-    nxt = F.lead("extraido_em").over(wv)
-    return starts.select(
-        "chave",
-        F.col("extraido_em").alias("valido_de"),
-        nxt.alias("valido_ate"),
-        "status",
-        "resultado_final",
-        nxt.isNull().alias("atual"),
-    )
+             .groupBy("chave", "extraido_em", "status", "resultado_final")
+             .agg(F.min("carregado_em").alias("carregado_em")))
+    chunk = F.floor(F.unix_micros("extraido_em") / F.lit(chunk_days * DAY_MICROS)).cast("bigint")
+    item = F.struct("extraido_em", "carregado_em", "status", "resultado_final")
+    per_chunk = snaps.groupBy("chave", chunk.alias("_k")).agg(
+        F.array_sort(F.collect_list(item)).alias("_items"))
+
+    def mark(x, i):
+        prev = F.when(i > 0, F.element_at(F.col("_items"), i))
+        same = (x["status"].eqNullSafe(prev["status"])
+                & x["resultado_final"].eqNullSafe(prev["resultado_final"]))
+        return F.struct(x["extraido_em"].alias("e"), x["carregado_em"].alias("c"),
+                        x["status"].alias("st"), x["resultado_final"].alias("rs"),
+                        (i == 0).alias("head"), ((i == 0) | ~same).alias("start"))
+
+    w_chunks = Window.partitionBy("chave").orderBy("_k")
+    last = F.element_at(F.col("_items"), -1)
+    summarised = per_chunk.select(
+        "chave", "_k", F.transform("_items", mark).alias("_marks"),
+        F.lag(last).over(w_chunks).alias("_prev"))
+    marks = summarised.select("chave", "_k", "_prev", F.explode("_marks").alias("m"))
+    carried = (F.col("_prev").isNotNull()
+               & F.col("m.st").eqNullSafe(F.col("_prev.status"))
+               & F.col("m.rs").eqNullSafe(F.col("_prev.resultado_final")))
+    starts = marks.filter(F.col("m.start") & ~(F.col("m.head") & carried)).select(
+        "chave", "_k", F.col("m.e").alias("valido_de"), F.col("m.c").alias("_c"),
+        F.col("m.st").alias("status"), F.col("m.rs").alias("resultado_final"))
+    firsts = starts.groupBy("chave", "_k").agg(F.min("valido_de").alias("_first"))
+    following = firsts.select(
+        "chave", "_k", F.lead("_first").over(w_chunks).alias("_next_chunk"))
+    w_in = Window.partitionBy("chave", "_k").orderBy("valido_de", "_c")
+    nxt = F.coalesce(F.lead("valido_de").over(w_in), F.col("_next_chunk"))
+    return starts.join(following, ["chave", "_k"]).select(
+        "chave", "valido_de", nxt.alias("valido_ate"), "status", "resultado_final",
+        nxt.isNull().alias("atual"))
 
 
 def merge_status_history(history: DataFrame, bronze: DataFrame, new_rows: DataFrame) -> DataFrame:
