@@ -1,0 +1 @@
+"""Scans with declared layouts, versioned layer storage, the catalog and exports."""
