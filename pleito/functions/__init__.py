@@ -7,9 +7,12 @@ functions, so it stays inside whole-stage code generation.
 from pleito.functions.columns import (
     case_key,
     count_if,
+    exact_mean,
     fill_money,
     half_up,
     money,
+    money_mean,
+    money_stddev_pop,
     money_sum,
     month_start,
     pct_of,
@@ -21,9 +24,12 @@ from pleito.functions.columns import (
 __all__ = [
     "case_key",
     "count_if",
+    "exact_mean",
     "fill_money",
     "half_up",
     "money",
+    "money_mean",
+    "money_stddev_pop",
     "money_sum",
     "month_start",
     "pct_of",
