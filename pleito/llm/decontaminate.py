@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pleito.llm import words
-from pleito.llm.shared import save
+from pleito.llm.shared import only, save, with_exact_id
 
 #: Words in a fingerprinted n-gram.
 GRAM = 6
@@ -199,3 +199,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     ).select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         ((n_hit > 0) & (100 * n_hit >= least_percent * F.col("n_words"))).alias("contaminated"))
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that are not contaminated, with all their columns."""
+    return only(documents, contamination(with_exact_id(documents), benchmark).where("not contaminated"))

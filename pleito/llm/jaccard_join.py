@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pleito.llm import words
 from pleito.llm.components import connect
-from pleito.llm.shared import save
+from pleito.llm.shared import only, save, with_exact_id
 
 SHINGLE = 5
 
@@ -224,7 +224,11 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """``documents`` without the rows that are similar to one of lower doc_id; a repeated row stays once."""
-    groups = similar_groups(documents)
-    others = groups.where("component_id <> doc_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """The row of lowest doc_id in each group of similar texts, with all its columns.
+
+    Texts without words have no group and stay.  Of rows that repeat both id
+    and text one stays.
+    """
+    groups = similar_groups(with_exact_id(documents))
+    first = only(documents, groups.where("component_id = doc_id"))
+    return first.withColumn("_version", F.xxhash64("text")).dropDuplicates(["doc_id", "_version"]).drop("_version")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pleito.llm.shared import save
+from pleito.llm.shared import only, save, with_exact_id
 
 #: White space between words.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -161,3 +161,8 @@ def judge(documents: DataFrame, threshold: float = 0.5, min_words: int = 50, max
     return voted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (quality >= threshold)).alias("kept"), quality.alias("quality"))
+
+
+def keep_good(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``judge`` keeps, with all their columns."""
+    return only(documents, judge(with_exact_id(documents)).where("kept"))

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pleito.llm import bpe, decontaminate, jaccard_join, language_id, quality_rules, sharding, url_reputation
+from pleito.llm import (
+    bpe,
+    decontaminate,
+    jaccard_join,
+    language_id,
+    passages,
+    quality_rules,
+    sharding,
+    url_reputation,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +28,11 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.predict(documents.select("doc_id", "held_out", "text"), model)
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document has in common with an earlier one."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word and line counts of every document, and whether it is good enough to keep."""
     return quality_rules.judge(_table(spark, folder, "documents"))

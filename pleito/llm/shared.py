@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 #: Lets Spark delete the shuffle files of a query once the query has ended.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -34,3 +34,18 @@ def save(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_exact_id(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``doc_id`` made a struct of the id and the text's hash.
+
+    An operator then tells apart different texts under one id, or under none.
+    """
+    return documents.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("version")))
+
+
+def only(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose exact id is in ``kept`` (doc_id)."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("version"))
+    return documents.withColumn("_key", key).join(
+        kept.select(F.col("doc_id").alias("_key")), "_key", "left_semi").select(*documents.columns)
