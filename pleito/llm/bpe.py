@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct pieces whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 120_000
 
 #: Characters of text whose words are merged together and handed back to Spark at once.
-BATCH_CHARS = 2 << 20
+BATCH_CHARS = 1 << 19
 
 #: Letters up to which words are merged many at a time.
 SHORT = 64
@@ -192,8 +192,8 @@ class WordTokenizer:
             else:
                 groups.setdefault(max(2, len(symbols) + len(symbols) % 2), []).append((piece, symbols))
         for size, members in groups.items():
-            for k in range(0, len(members), 20_000):
-                part = members[k : k + 20_000]
+            for k in range(0, len(members), 5_000):
+                part = members[k : k + 5_000]
                 table = np.array([symbols + [-1] * (size - len(symbols)) for _, symbols in part], np.int64)
                 merged = merge_rows(table, self.pair_ranks)
                 kept = merged >= 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pleito.llm import (
     bpe,
     decontaminate,
+    html_text,
     jaccard_join,
     language_id,
     passages,
@@ -38,6 +39,11 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(_table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract(_table(spark, folder, "pages"), html_text.train())
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicate texts that each document belongs to."""
     return jaccard_join.similar_groups(_table(spark, folder, "documents"))

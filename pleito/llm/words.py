@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; a longer text is hashed alone, in pieces of this size.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _random = np.random.default_rng(20240630)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
