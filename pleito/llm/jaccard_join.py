@@ -29,6 +29,9 @@ SHINGLE = 5
 #: Percent of the union that two sets must share.
 LEAST = 75
 
+#: Bytes of a shingle's hash by which two sets are compared.
+HASH_BYTES = 5
+
 #: Slots in which shingles are counted to order them from rare to frequent.
 COUNT_BITS = 16
 
@@ -126,19 +129,27 @@ def _index(documents: DataFrame, classes: np.ndarray) -> DataFrame:
     return documents.select("text").mapInArrow(run, "token long, set_id long, size int, place int")
 
 
-def _shingles(documents: DataFrame) -> DataFrame:
-    """All shingle hashes of each set, as (set_id, shingles)."""
+def _shingles(texts: DataFrame) -> DataFrame:
+    """All shingle hashes of each set, in order, as (set_id, shingles)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, found in words.word_blocks(batch.column("text"), words.SPACED):
                 row, value = _sets(found)
                 size, ids = _set_ids(row, value, end - start)
+                packed = value.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES :]
                 ends = np.cumsum(size)
-                parts = [value[e - n : e].tobytes() for e, n in zip(ends, size)]
+                parts = [packed[e - n : e].tobytes() for e, n in zip(ends, size)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(parts, pa.binary())], ["set_id", "shingles"])
 
-    return documents.select("text").mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return texts.select("text").mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
+
+
+def _unpacked(shingles: pa.Scalar) -> np.ndarray:
+    packed = np.frombuffer(shingles.as_buffer(), np.uint8).reshape(-1, HASH_BYTES)
+    wide = np.zeros((len(packed), 8), np.uint8)
+    wide[:, :HASH_BYTES] = packed
+    return wide.view("<u8")[:, 0]
 
 
 def _reachable(shared: Column, size: Column, other: Column, last: Column, other_last: Column) -> Column:
@@ -147,18 +158,24 @@ def _reachable(shared: Column, size: Column, other: Column, last: Column, other_
     return (100 + LEAST) * most >= LEAST * (size + other)
 
 
-def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar."""
+def _similar(pairs: DataFrame, members: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar, by all their shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
+                x, y = _unpacked(x), _unpacked(y)
+                both = len(np.intersect1d(x, y))
                 kept.append(100 * both >= LEAST * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
+    pairs = save(pairs, "candidates")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    versions = members.join(compared, "set_id", "left_semi").groupBy("set_id").agg(F.min("version").alias("version"))
+    texts = documents.select("text", F.xxhash64("text").alias("version")).join(
+        versions.select("version"), "version", "left_semi")
+    shingles = save(_shingles(texts), "shingles")
     return pairs.join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b").select(
         "a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
@@ -200,20 +217,15 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     two texts are linked if they share 75 percent of the union of their
     shingles.  A text of fewer than five words is one shingle; a null, empty or
     blank text has none and its own id.  Repeated rows keep a result row each.
-    Shingles and sets are told apart by 64-bit hashes.
+    Sets are told apart by 64-bit hashes, the shingles of two sets by 40 bits.
     """
     described = save(_describe(documents), "shingle-sets")
     members = described.where("slot is null").select("doc_id", "version", "n_shingles", "set_id")
     index = _index(documents, _frequency_classes(described))
     repeated = index.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     listed = save(index.join(repeated.select("token"), "token", "left_semi").distinct(), "index-lists")
-    needed = members.join(listed.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
-        F.min("version").alias("version"))
-    texts = documents.select("text", F.xxhash64("text").alias("version")).join(
-        needed.select("version"), "version", "left_semi")
-    shingles = save(_shingles(texts), "shingles")
-    links = save(_similar(_links_to_leaders(listed), shingles), "leader-links")
-    more = _similar(_links_between_groups(listed, connect(links)), shingles)
+    links = save(_similar(_links_to_leaders(listed), members, documents), "leader-links")
+    more = save(_similar(_links_between_groups(listed, connect(links)), members, documents), "other-links")
     roots = connect(links.union(more))
     grouped = members.join(roots.toDF("set_id", "root"), "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root"))
