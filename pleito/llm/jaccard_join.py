@@ -7,8 +7,9 @@ relations between sets then save work:
 * Index lists know the position of a shingle in each set, so a pair that cannot
   reach the threshold from there on is skipped.
 * Sets very like one another have nearly the same answers.  Every set is first
-  compared with one leader; sets already linked need no further comparison, and
-  only lists that still hold sets of several groups are searched in full.
+  compared with single members of large groups; sets already linked need no
+  further comparison, and only lists that still hold sets of several groups are
+  searched in full.
 """
 
 from __future__ import annotations
@@ -158,7 +159,7 @@ def _reachable(shared: Column, size: Column, other: Column, last: Column, other_
     return (100 + LEAST) * most >= LEAST * (size + other)
 
 
-def _similar(pairs: DataFrame, members: DataFrame, documents: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that are similar, by all their shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,43 +171,67 @@ def _similar(pairs: DataFrame, members: DataFrame, documents: DataFrame) -> Data
                 kept.append(100 * both >= LEAST * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    pairs = save(pairs, "candidates")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    versions = members.join(compared, "set_id", "left_semi").groupBy("set_id").agg(F.min("version").alias("version"))
-    texts = documents.select("text", F.xxhash64("text").alias("version")).join(
-        versions.select("version"), "version", "left_semi")
-    shingles = save(_shingles(texts), "shingles")
     return pairs.join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b").select(
         "a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _links_to_leaders(listed: DataFrame) -> DataFrame:
-    """One candidate (a, b) per set: the leader of its index lists that it shares most early shingles with."""
-    leaders = listed.groupBy("token").agg(F.min(F.struct("set_id", "size", "place")).alias("leader"))
+def _links_to_leaders(listed: DataFrame, leaders: DataFrame, most: int = 1) -> DataFrame:
+    """Candidates (a, b): each set with those ``most`` leaders of its index lists that it shares most early shingles with."""
     met = listed.join(leaders, "token").where("set_id <> leader.set_id")
     shared = met.groupBy("set_id", F.col("leader.set_id").alias("leader")).agg(
         F.count("*").alias("shared"), F.first("size").alias("size"), F.first("leader.size").alias("other"),
         F.max("place").alias("last"), F.max("leader.place").alias("other_last"))
     possible = shared.where(_reachable(*map(F.col, ["shared", "size", "other", "last", "other_last"])))
-    return possible.groupBy("set_id").agg(F.max_by("leader", F.struct("shared", "leader")).alias("leader")).toDF("a", "b")
+    best = F.slice(F.sort_array(F.collect_list(F.struct("shared", "leader")), False), 1, most)
+    return possible.groupBy("set_id").agg(best.alias("best")).select(
+        F.col("set_id").alias("a"), F.explode("best.leader").alias("b"))
 
 
-def _links_between_groups(listed: DataFrame, roots: DataFrame) -> DataFrame:
-    """All candidates (a, b) whose sets are in different groups so far."""
-    grouped = listed.join(roots.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+def _mixed_lists(listed: DataFrame, links: DataFrame) -> DataFrame:
+    """Index lists that hold sets of several groups so far, with each set's ``root``,
+    the ``main`` group, and the number of sets within and without it."""
+    grouped = listed.join(connect(links).toDF("set_id", "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     parts = grouped.groupBy("token", "root").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("token").agg(F.count("*").alias("groups"), F.max_by("root", F.struct("n", "root")).alias("main"))
-    mixed = save(grouped.join(mixed.where("groups > 1").select("token", "main"), "token"), "mixed-lists")
+    mixed = parts.groupBy("token").agg(
+        F.count("*").alias("groups"), F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main")).where("groups > 1")
+    mixed = mixed.select("token", F.col("main.root").alias("main"), F.col("main.n").alias("within"), (F.col("all") - F.col("main.n")).alias("without"))
+    return save(grouped.join(mixed, "token"), "mixed-lists")
+
+
+def _links_between_groups(mixed: DataFrame) -> DataFrame:
+    """All candidates (a, b) whose sets are in different groups so far."""
     # Of each list, the sets outside its largest group are compared with all others.
     outside = mixed.where("root <> main").select("token", *[F.col(c).alias(f"_{c}") for c in ("set_id", "size", "place", "root")])
-    alike = (100 * F.least("size", "_size") >= LEAST * F.greatest("size", "_size")) & _reachable(
-        F.least("place", "_place") + 1, F.col("size"), F.col("_size"), F.col("place"), F.col("_place"))
+    # At the first shingle that two sets have in common, all others must still lie ahead.
+    alike = _reachable(F.lit(1), F.col("size"), F.col("_size"), F.col("place"), F.col("_place"))
     once = (F.col("root") == F.col("main")) | (F.col("set_id") < F.col("_set_id"))
     met = mixed.join(outside, "token").where((F.col("root") != F.col("_root")) & once & alike)
-    shared = met.groupBy(F.col("_set_id").alias("a"), F.col("set_id").alias("b")).agg(
-        F.count("*").alias("shared"), F.first("_size").alias("size"), F.first("size").alias("other"),
-        F.max("_place").alias("last"), F.max("place").alias("other_last"))
-    return shared.where(_reachable(*map(F.col, ["shared", "size", "other", "last", "other_last"]))).select("a", "b")
+    return met.select(F.least("_set_id", "set_id").alias("a"), F.greatest("_set_id", "set_id").alias("b")).distinct()
+
+
+def _all_links(listed: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar sets into groups.
+
+    Sets in one group need no further comparison, so each is first compared
+    with a few members of other groups, and with more of them as long as this
+    still links many.
+    """
+    leaders = listed.groupBy("token").agg(F.min(F.struct("set_id", "size", "place")).alias("leader"))
+    links = save(_similar(_links_to_leaders(listed, leaders), shingles), "links")
+    tried = 2
+    while True:
+        mixed = _mixed_lists(listed, links)
+        outside = mixed.where("root <> main")
+        number = F.xxhash64("set_id", F.lit(tried))
+        members = mixed.where(F.pmod(number, F.expr("if(root = main, within, without)")) < tried).select(
+            "token", F.struct("set_id", "size", "place").alias("leader"))
+        more = save(_similar(_links_to_leaders(outside.select(*listed.columns), members, tried), shingles), "links")
+        links = links.union(more)
+        if 50 * more.select("a").distinct().count() <= outside.select("set_id").distinct().count():
+            break
+        tried *= 4
+    rest = save(_links_between_groups(_mixed_lists(listed, links)), "candidates")
+    return links.union(save(_similar(rest, shingles), "links"))
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -224,9 +249,11 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     index = _index(documents, _frequency_classes(described))
     repeated = index.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     listed = save(index.join(repeated.select("token"), "token", "left_semi").distinct(), "index-lists")
-    links = save(_similar(_links_to_leaders(listed), members, documents), "leader-links")
-    more = save(_similar(_links_between_groups(listed, connect(links)), members, documents), "other-links")
-    roots = connect(links.union(more))
+    needed = members.join(listed.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
+        F.min("version").alias("version"))
+    texts = documents.select("text", F.xxhash64("text").alias("version")).join(
+        needed.select("version"), "version", "left_semi")
+    roots = connect(_all_links(listed, save(_shingles(texts), "shingles")))
     grouped = members.join(roots.toDF("set_id", "root"), "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root"))
     grouped = save(grouped, "groups")
