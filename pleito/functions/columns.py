@@ -78,14 +78,14 @@ def money_mean(c: str | Column) -> Column:
 def money_stddev_pop(c: str | Column) -> Column:
     """Population standard deviation of money from exact sums of x and x squared.
 
-    The sums are exact decimals, so the result does not depend on the
-    order in which partitions are combined.
+    The sums and their difference are exact decimals, so equal values deviate
+    by 0 and the order in which partitions are combined does not matter.
     """
     x = money(c)
     n = F.count(x)
-    mean = F.sum(x).cast("double") / n
-    mean_sq = F.sum(x * x).cast("double") / n
-    return F.sqrt(F.greatest(mean_sq - mean * mean, F.lit(0.0)))
+    total = F.sum(x).cast("decimal(20,2)")
+    spread = n.cast("decimal(19,0)") * F.sum(x * x).cast("decimal(38,4)") - total * total
+    return F.sqrt(spread.cast("double")) / n
 
 
 def half_up(c: str | Column, scale: int = 2) -> Column:

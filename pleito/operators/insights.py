@@ -10,7 +10,7 @@ discovers the columns.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,11 +161,10 @@ def chi_square(matrix: DataFrame, row: str = "risco_inicial",
     ``v_cramer``; the last three are null when there are no degrees of
     freedom.
 
-    With row totals R_i, column totals C_j and n = sum R_i, the statistic is
-    ``n * sum_j (sum_i O_ij^2 / R_i) / C_j - n``.  Each matrix row carries its
-    own R_i, so a single global aggregate gives everything: no join, and the
-    table never has to fit on one machine.  Only the one-row result goes
-    through a small Arrow-batched function for the p-value.
+    The squared difference of each cell from its expected count is summed cell
+    by cell, which keeps its digits at any number of cases.  The table has one
+    row per risk level; only the one-row result goes through a small
+    Arrow-batched function for the p-value.
     """
     values = S.CLOSED_OUTCOMES if values is None else values
     obs = [F.coalesce(F.col(v).cast("double"), F.lit(0.0)) for v in values]
@@ -174,23 +173,18 @@ def chi_square(matrix: DataFrame, row: str = "risco_inicial",
         r_tot = r_tot + o
     rows = matrix.select(*[o.alias(f"_o{j}") for j, o in enumerate(obs)], r_tot.alias("_rt"))
     rows = rows.filter(F.col("_rt") > 0)
-    aggs = [F.sum("_rt").alias("_n"), F.count(F.lit(1)).alias("_rows")]
+    # One row per risk level; the totals stand beside each.
+    every = Window.partitionBy()
+    rows = rows.withColumns({"_n": F.sum("_rt").over(every)} | {
+        f"_c{j}": F.sum(f"_o{j}").over(every) for j in range(len(values))})
+    chi, cols = F.lit(0.0), F.lit(0)
     for j in range(len(values)):
-        aggs.append(F.sum(f"_o{j}").alias(f"_c{j}"))
-        aggs.append(F.sum(F.col(f"_o{j}") * F.col(f"_o{j}") / F.col("_rt")).alias(f"_q{j}"))
-    tot = rows.agg(*aggs)
-    ratio = F.lit(0.0)
-    cols = F.lit(0)
-    for j in range(len(values)):
-        present = F.coalesce(F.col(f"_c{j}"), F.lit(0.0)) > 0
-        ratio = ratio + F.when(present, F.try_divide(F.col(f"_q{j}"), F.col(f"_c{j}"))).otherwise(0.0)
-        cols = cols + F.when(present, 1).otherwise(0)
-    stats = tot.select(
-        F.coalesce(F.col("_n"), F.lit(0.0)).alias("_n"),
-        F.col("_rows"),
-        cols.alias("_cols"),
-        (F.col("_n") * ratio - F.col("_n")).alias("_chi"),
-    )
+        expected = F.col("_rt") * F.col(f"_c{j}") / F.col("_n")
+        chi = chi + F.when(expected > 0, (F.col(f"_o{j}") - expected) ** 2 / expected).otherwise(0.0)
+        cols = cols + F.when(F.col(f"_c{j}") > 0, 1).otherwise(0)
+    stats = rows.agg(
+        F.coalesce(F.max("_n"), F.lit(0.0)).alias("_n"), F.count(F.lit(1)).alias("_rows"),
+        F.coalesce(F.max(cols), F.lit(0)).alias("_cols"), F.sum(chi).alias("_chi"))
     dof = (F.greatest(F.col("_rows") - 1, F.lit(0))
            * F.greatest(F.col("_cols") - 1, F.lit(0))).cast("int")
 

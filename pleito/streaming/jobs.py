@@ -6,11 +6,9 @@ an exactly-once sink (the file sink's commit log, or per-batch folders for
 upserts).  ``run_*`` functions process everything available and stop; run
 them again after new files land and they resume from the checkpoint.
 
-Redelivered movements repeat the id and every column, including the time the
-feed received them, which increases in arrival order.  Deduplication
-therefore keys on the movement id with a watermark on ``registrado_em``:
-state for an id is kept for ``dedup_horizon`` after arrival, and a
-redelivery older than that is dropped as late, which is what it is.
+Redelivered movements repeat the id, and movements may arrive in any order and
+months late.  Every id seen is therefore kept in the stream's state, without an
+event-time limit, so no first delivery is ever taken for a repeat or for late.
 """
 
 from __future__ import annotations
@@ -60,10 +58,9 @@ def file_stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.option("recursiveFileLookup", "true").parquet(source)
 
 
-def distinct_movements(stream: DataFrame, dedup_horizon: str = "2 days") -> DataFrame:
-    """Drop redelivered movements (same id) from a movement stream."""
-    return (stream.withWatermark("registrado_em", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["id_andamento"]))
+def distinct_movements(stream: DataFrame) -> DataFrame:
+    """Drop redelivered movements (same id) from a movement stream, whenever they arrive."""
+    return stream.dropDuplicates(["id_andamento"])
 
 
 # Append-only ingestion ------------------------------------------------------------
@@ -81,20 +78,18 @@ def run_bronze_ingest(spark: SparkSession, source: str, paths: StreamPaths) -> D
     return spark.read.schema(S.BRONZE_SCHEMA).parquet(paths.table)
 
 
-def run_movement_ingest(spark: SparkSession, source: str, paths: StreamPaths,
-                        dedup_horizon: str = "2 days") -> DataFrame:
+def run_movement_ingest(spark: SparkSession, source: str, paths: StreamPaths) -> DataFrame:
     """Append each distinct movement to the movements table exactly once."""
-    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA), dedup_horizon)
+    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA))
     sinks.run_to_end(stream.writeStream.format("parquet").outputMode("append")
                      .option("path", paths.table), paths.checkpoint)
     return spark.read.schema(S.MOVEMENT_SCHEMA).parquet(paths.table)
 
 
 def run_late_movements(spark: SparkSession, source: str, paths: StreamPaths,
-                       lateness_days: int = mv.LATENESS_DAYS,
-                       dedup_horizon: str = "2 days") -> DataFrame:
+                       lateness_days: int = mv.LATENESS_DAYS) -> DataFrame:
     """Write movements received more than ``lateness_days`` late to a side table."""
-    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA), dedup_horizon)
+    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA))
     late = mv.late_movements(stream, lateness_days)
     sinks.run_to_end(late.writeStream.format("parquet").outputMode("append")
                      .option("path", paths.table), paths.checkpoint)
@@ -134,15 +129,14 @@ def _run_upsert(spark: SparkSession, updates: DataFrame, paths: StreamPaths, key
                      paths.checkpoint)
 
 
-def run_current_status(spark: SparkSession, source: str, paths: StreamPaths,
-                       dedup_horizon: str = "2 days") -> DataFrame:
+def run_current_status(spark: SparkSession, source: str, paths: StreamPaths) -> DataFrame:
     """Maintain each case's current status and outcome from the movement stream.
 
     Keyed state per case holds the latest status and outcome by event time,
     so late and out-of-order movements never override newer ones.  Changed
     cases are upserted into the current-status table after every batch.
     """
-    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA), dedup_horizon)
+    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA))
     keyed = stream.select("id_andamento", "id_processo", "ocorrido_em", "status_apos", "resultado")
     status_ord = F.when(F.col("status_apos").isNotNull(),
                         F.struct(F.col("ocorrido_em").alias("o"), F.col("id_andamento").alias("i")))
@@ -164,15 +158,14 @@ def run_current_status(spark: SparkSession, source: str, paths: StreamPaths,
 
 
 def run_daily_counts(spark: SparkSession, source: str, paths: StreamPaths,
-                     lateness_days: int = mv.LATENESS_DAYS,
-                     dedup_horizon: str = "2 days") -> DataFrame:
+                     lateness_days: int = mv.LATENESS_DAYS) -> DataFrame:
     """Movements per UTC day and kind, accepting those at most ``lateness_days`` late.
 
     Counting groups by a one-day event-time window; movements later than the
     bound are left to the late-movements side table.  The state holds one
     counter per (day, kind), so it is bounded by the calendar.
     """
-    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA), dedup_horizon)
+    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA))
     on_time = stream.filter(~mv.is_late(lateness_days))
     updates = on_time.groupBy(F.window("ocorrido_em", "1 day").alias("_w"), "tipo_andamento").agg(
         F.count(F.lit(1)).alias("n_andamentos"))
@@ -183,14 +176,14 @@ def run_daily_counts(spark: SparkSession, source: str, paths: StreamPaths,
 
 
 def run_movement_sessions(spark: SparkSession, source: str, paths: StreamPaths,
-                          gap_days: int = 30, dedup_horizon: str = "2 days") -> DataFrame:
+                          gap_days: int = 30) -> DataFrame:
     """Sessions of activity per case, robust to late movements merging sessions.
 
     The streaming state keeps one summary per (case, chunk of ``gap_days``);
     sessions are assembled from the current summaries, so a late movement
     that bridges two bursts merges them in the final result.
     """
-    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA), dedup_horizon)
+    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA))
     updates = mv.session_chunks(stream.select("id_andamento", "id_processo", "ocorrido_em"),
                                 gap_days)
     _run_upsert(spark, updates, paths, ["id_processo", "_chunk"])

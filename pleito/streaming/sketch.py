@@ -91,14 +91,14 @@ def report(summary: DataFrame, phi: float) -> DataFrame:
 
 
 def run_heavy_hitters(spark: SparkSession, source: str, paths: StreamPaths, phi: float = 0.001,
-                      eps: float = 0.0001, dedup_horizon: str = "2 days") -> DataFrame:
+                      eps: float = 0.0001) -> DataFrame:
     """Cases with more than ``phi`` of all distinct movements, in one streaming pass.
 
     Every such case is reported; ``n_estimado`` never undercounts and
     overcounts by at most ``eps * N``.
     """
     k = counters_for(eps)
-    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA), dedup_horizon)
+    stream = distinct_movements(file_stream(spark, source, S.MOVEMENT_SCHEMA))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         prev = _previous(spark, paths.table, batch_id)

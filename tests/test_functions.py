@@ -65,3 +65,25 @@ def test_order_independent_statistics(spark):
     b = spark.createDataFrame(values[::-1], "v double").repartition(7)
     stats = [C.exact_mean("v"), C.money_mean("v"), C.money_stddev_pop("v")]
     assert a.agg(*stats).first() == b.agg(*stats).first()
+
+
+def test_equal_amounts_do_not_deviate(spark):
+    from pleito.functions.columns import money_stddev_pop
+
+    amounts = spark.createDataFrame([(1234567.89,)] * 3, "v double")
+    assert amounts.agg(money_stddev_pop("v")).first()[0] == 0.0
+
+
+def test_chi_square_keeps_its_digits_at_billions_of_rows(spark):
+    from fractions import Fraction
+
+    from pleito.operators import insights
+
+    cells = [(3_000_000_001, 1_000_000_123, 999_999_000), (1_500_000_000, 500_001_000, 500_000_777), (1_000_000_000, 333_000_000, 167_000_099)]
+    names = insights.S.CLOSED_OUTCOMES
+    matrix = spark.createDataFrame([(str(k), *row) for k, row in enumerate(cells)], ["risco_inicial", *names])
+    n = sum(map(sum, cells))
+    expected = lambda r, c: Fraction(sum(r) * sum(x[c] for x in cells), n)
+    exact = sum((r[c] - expected(r, c)) ** 2 / expected(r, c) for r in cells for c in range(3))
+    found = insights.chi_square(matrix).first().qui_quadrado
+    assert abs(found - float(exact)) <= 1e-9 * float(exact)

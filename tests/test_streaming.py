@@ -44,6 +44,20 @@ def test_movement_ingest_survives_restarts(spark, small_dir, landing):
     assert out.select("id_andamento").distinct().count() == out.count()
 
 
+def test_movements_survive_any_arrival_order(spark, small_dir, landing):
+    moves = read_movements(spark, small_dir).withColumn("_order", F.xxhash64("id_andamento", "descricao"))
+    ingest, late, daily, busiest = _paths(), _paths(), _paths(), _paths()
+    for i, part in enumerate(_deliveries(moves, "_order", 3)):
+        part.drop("_order").write.parquet(f"{landing}/entrega-{i}")
+        out = jobs.run_movement_ingest(spark, landing, ingest)
+        side = jobs.run_late_movements(spark, landing, late)
+        counts = jobs.run_daily_counts(spark, landing, daily)
+        sketch.run_heavy_hitters(spark, landing, busiest)
+    distinct = moves.select("id_andamento").distinct().count()
+    assert out.count() == out.select("id_andamento").distinct().count() == distinct
+    assert side.count() + counts.agg(F.sum("n_andamentos")).first()[0] == distinct
+
+
 def test_bronze_stream_keeps_repeats_once_per_occurrence(spark, small_dir, landing):
     rows = read_extracts(spark, small_dir)
     paths = _paths()
