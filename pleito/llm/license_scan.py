@@ -130,7 +130,9 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     found = save(found.withColumn("notice_id", F.when(F.col("notice").isNotNull(), F.xxhash64("notice"))), "notices")
     notices = save(found.where("notice is not null").groupBy("notice_id").agg(
         F.first("notice").alias("notice"), F.count("*").alias("files")), "distinct-notices")
-    scanned = save(found.drop("notice").join(_best_templates(notices, templates, least), "notice_id", "left"), "own-licenses")
+    # Files without a notice stay out of the join, where they would all meet in one task.
+    judged = found.where("notice_id is not null").join(_best_templates(notices, templates, least), "notice_id", "left")
+    scanned = save(judged.unionByName(found.where("notice_id is null"), allowMissingColumns=True).drop("notice"), "own-licenses")
     own = F.col("own_license").isNotNull()
     return scanned.join(_inherited(scanned), "folder", "left").select(
         "doc_id", "path", F.coalesce("own_license", "by.own_license").alias("license"),
