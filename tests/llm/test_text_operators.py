@@ -92,6 +92,16 @@ def test_repeated_passages_are_found_and_cut_once(spark):
     assert 7 not in left
 
 
+def test_near_copies_at_the_threshold_are_found(spark):
+    rows = []
+    for k in range(400):  # 40 of 52 shingles in common
+        passage = prose(1000 + k, 50)
+        rows += [(k, " ".join(prose(2000 + k, 30) + passage + prose(3000 + k, 30))),
+                 (1000 + k, " ".join(prose(4000 + k, 30) + passage[:24] + ["x", "y"] + passage[26:] + prose(5000 + k, 30)))]
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(1000 + k, k) for k in range(400)}
+
+
 def brute_contamination(text: str | None, items: list[tuple[str, str]], window: int = 13):
     split = lambda t: re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = split(text), set(), set()
