@@ -102,6 +102,16 @@ def test_near_copies_at_the_threshold_are_found(spark):
     assert {(r.doc_id, r.source_id) for r in found} == {(1000 + k, k) for k in range(400)}
 
 
+def test_parts_in_earlier_documents_do_not_hide_a_passage(spark):
+    rows = []
+    for k in range(20):
+        passage = prose(100 + k, 60)
+        rows += [(10 * k + 1, " ".join(prose(200 + k, 60) + passage[:30])), (10 * k + 2, " ".join(passage[30:] + prose(300 + k, 60))),
+                 (10 * k + 3, " ".join(passage)), (10 * k + 4, " ".join(passage))]
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.source_id, r.begin, r.stop) for r in found} == {(10 * k + 4, 10 * k + 3, 0, 60) for k in range(20)}
+
+
 def brute_contamination(text: str | None, items: list[tuple[str, str]], window: int = 13):
     split = lambda t: re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = split(text), set(), set()
