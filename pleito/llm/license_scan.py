@@ -1,11 +1,14 @@
 """Find the licence of every file: its own notice, else that of the nearest licence file above it.
 
-Notices are compared with known wordings by the cosine of their TF-IDF vectors.
-Equal notices are compared once, however many files carry them.
+Notices are compared with known wordings by the cosine of their TF-IDF vectors:
+licence files as a whole, other files by each sentence.  Equal notices are
+compared once, however many files carry them.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ TEMPLATES = [
             "and associated documentation files (the Software), to deal in the Software without restriction. The above "
             "copyright notice and this permission notice shall be included in all copies. The software is provided as "
             "is, without warranty of any kind."),
+    ("MIT", "MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at "
@@ -45,9 +49,10 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under Creative Commons Attribution NonCommercial 4.0."),
     ("CC0-1.0", "Released under CC0 1.0, dedicated to the public domain."),
     ("Unlicense", "This is free and unencumbered software released into the public domain under the Unlicense."),
+    *((file.stem, file.read_text("utf-8")) for file in sorted((Path(__file__).parent / "licenses").glob("*.txt"))),
 ]
 
-#: Lines with one of these words make up a file's notice.
+#: Lines and sentences with one of these words are notices.
 NOTICE_WORDS = r"(?i)licen[cs]e|copyright|permission|permitted|redistribut|warrant|public domain|spdx"
 
 #: Names, without an ending, of files that license their folder and all below it.
@@ -121,18 +126,27 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     keep a result row each.
     """
     name = F.lower(F.regexp_extract("path", r"([^/]*)$", 1))
+    is_licence = F.coalesce(F.regexp_replace(name, r"\..*$", "").isin(LICENCE_FILES), F.lit(False))
     lines = F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(NOTICE_WORDS))
+    sentences = F.filter(F.split("text", r"(?<=[.!?;])\s+|\r?\n\s*\n"), lambda part: part.rlike(NOTICE_WORDS))
+    notices = F.array_distinct(F.concat(F.array(F.when(is_licence, F.col("text")).otherwise(F.array_join(lines, "\n"))), sentences))
     found = files.select(
         "doc_id", "path",
         F.when(F.col("path").isNotNull(), F.regexp_replace("path", r"/?[^/]*$", "")).alias("folder"),
-        F.coalesce(F.regexp_replace(name, r"\..*$", "").isin(LICENCE_FILES), F.lit(False)).alias("is_licence"),
-        F.when(F.col("text").rlike(NOTICE_WORDS), F.array_join(lines, "\n")).alias("notice"))
-    found = save(found.withColumn("notice_id", F.when(F.col("notice").isNotNull(), F.xxhash64("notice"))), "notices")
-    notices = save(found.where("notice is not null").groupBy("notice_id").agg(
-        F.first("notice").alias("notice"), F.count("*").alias("files")), "distinct-notices")
+        is_licence.alias("is_licence"), F.when(F.col("text").rlike(NOTICE_WORDS), notices).alias("notices"))
+    found = save(found.withColumn("notices_id", F.when(F.col("notices").isNotNull(), F.xxhash64("is_licence", "notices"))), "notices")
+    parts = found.where("notices is not null").groupBy("notices_id").agg(
+        F.first("notices").alias("notices"), F.first("is_licence").alias("is_licence"), F.count("*").alias("files")).select(
+        "notices_id", "is_licence", "files", F.posexplode("notices").alias("place", "notice")).withColumn("notice_id", F.xxhash64("notice"))
+    parts = save(parts, "notice-parts")
+    distinct = save(parts.groupBy("notice_id").agg(F.first("notice").alias("notice"), F.sum("files").alias("files")), "distinct-notices")
+    # A licence's text may name other licences, so its sentences count only if the whole is like none.
+    best = parts.join(_best_templates(distinct, templates, least), "notice_id").groupBy("notices_id").agg(F.max(F.struct(
+        (F.col("is_licence") & (F.col("place") == 0)).alias("whole"), "own_score", "own_license")).alias("best")).select(
+        "notices_id", "best.own_license", "best.own_score")
     # Files without a notice stay out of the join, where they would all meet in one task.
-    judged = found.where("notice_id is not null").join(_best_templates(notices, templates, least), "notice_id", "left")
-    scanned = save(judged.unionByName(found.where("notice_id is null"), allowMissingColumns=True).drop("notice"), "own-licenses")
+    judged = found.where("notices_id is not null").join(best, "notices_id", "left")
+    scanned = save(judged.unionByName(found.where("notices_id is null"), allowMissingColumns=True).drop("notices"), "own-licenses")
     own = F.col("own_license").isNotNull()
     return scanned.join(_inherited(scanned), "folder", "left").select(
         "doc_id", "path", F.coalesce("own_license", "by.own_license").alias("license"),

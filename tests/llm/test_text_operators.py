@@ -219,6 +219,17 @@ def test_licences_pass_down_from_the_nearest_folder(spark):
                    (7, "MIT", "notice", None), (8, None, None, None)]
 
 
+def test_whole_licence_texts_and_notices_in_long_lines_are_recognised(spark):
+    texts = {name: text for name, text in license_scan.TEMPLATES if len(text) > 600}
+    rows = [(k, f"{name}/LICENSE", "Copyright 2020 The Authors\n\n" + text) for k, (name, text) in enumerate(texts.items())]
+    notice = "Licensed under the Apache License, Version 2.0."
+    story = "The owner gave permission to enter and the software was distributed under conditions of the law. " * 9
+    rows += [(100, "x.py", story + notice + " " + story)]
+    assert {"GPL-3.0", "LGPL-3.0", "LGPL-2.1", "MPL-2.0"} <= set(texts)
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {r.doc_id: r.license for r in found} == {**dict(enumerate(texts)), 100: "Apache-2.0"}
+
+
 @pytest.mark.parametrize("run", [
     jaccard_join.similar_groups, jaccard_join.one_of_each_group, passages.repeated_passages, passages.without_repeats,
     quality_rules.judge, quality_rules.keep_good, sharding.shard_documents,
