@@ -13,7 +13,10 @@ from pleito.llm import (
     language_id,
     passages,
     quality_rules,
+    resampling,
     sharding,
+    spelling_variants,
+    toxic_spans,
     url_reputation,
 )
 
@@ -71,3 +74,21 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of 24 shards of near equal bytes."""
     return sharding.shard_documents(_table(spark, folder, "documents"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside the held-out quarter."""
+    documents = _table(spark, folder, "documents").withColumn("held_out", language_id.held_out(F.col("doc_id")))
+    taught = documents.where("not held_out").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    return toxic_spans.predict(documents.select("doc_id", "held_out", "text"), toxic_spans.fit(taught))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents, each with the commoner word that it is a spelling variant of."""
+    return spelling_variants.spelling_groups(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight and rank in a draw of five in a hundred that resembles the benchmark."""
+    found = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
