@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +34,59 @@ _PIECE_BYTES = 1 << 18
 #: Capitals to small letters, anything in ASCII but letters and digits to a space.
 _PLAIN = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 
+#: Primes of xxhash64.
+_P1, _P2, _P3, _P4, _P5 = (np.uint64(p) for p in (
+    11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261))
+
+
+def _turn(x: np.ndarray, bits: int) -> np.ndarray:
+    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+
+def keys(text: bytes, lanes: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """xxhash64 of every piece ``text[begin:stop]``; ``lanes`` holds 8 bytes from every place on.
+
+    Pieces under 32 bytes, nearly all, are hashed together, 8 bytes at a time.
+    """
+    size = stop - begin
+    found = _P5 + size.astype(np.uint64)
+    for k in range(3):
+        on = np.flatnonzero(size >= 8 * k + 8)
+        found[on] = _turn(found[on] ^ _turn(lanes[begin[on] + 8 * k] * _P2, 31) * _P1, 27) * _P1 + _P4
+    on = np.flatnonzero(size & 4)
+    found[on] = _turn(found[on] ^ (lanes[begin[on] + (size[on] & -8)] & np.uint64(0xFFFFFFFF)) * _P1, 23) * _P2 + _P3
+    for k in range(3):
+        on = np.flatnonzero(size & 3 > k)
+        found[on] = _turn(found[on] ^ (lanes[begin[on] + (size[on] & -4) + k] & np.uint64(255)) * _P5, 11) * _P1
+    found = (found ^ (found >> np.uint64(33))) * _P2
+    found = (found ^ (found >> np.uint64(29))) * _P3
+    found ^= found >> np.uint64(32)
+    long = np.flatnonzero(size >= 32)
+    found[long] = [xxhash.xxh64_intdigest(text[a:b]) for a, b in zip(begin[long].tolist(), stop[long].tolist())]
+    return found
+
+
+def _moved(most: int) -> np.ndarray:
+    """What each byte of a CRC-32 becomes when 0 to ``most`` zero bytes follow: [zero bytes, byte's place, byte]."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, (table >> 1) ^ np.uint32(0xEDB88320), table >> 1)
+    found = [np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]]
+    for _ in range(most):
+        found.append(table[found[-1] & 255] ^ (found[-1] >> 8))
+    return np.array(found)
+
+
+_MOVED = _moved(63)
+
+
+def _joined(first: np.ndarray, second: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """CRC-32 of two joined pieces from their own ones; ``size`` is the second's, under 64 bytes."""
+    found = second.copy()
+    for k in range(4):
+        found ^= _MOVED[size, k, (first >> np.uint32(8 * k)) & 255]
+    return found
+
 
 class Table(NamedTuple):
     """N-grams of a block: their ``row`` and ``slot`` per occurrence; ``bucket`` and ``count`` per slot."""
@@ -60,18 +112,19 @@ def _equal(lanes: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) ->
 
 def intern(text: bytes, begin: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slot of every piece ``text[begin:stop]``, equal pieces alike, and the piece that holds each slot (-1: none)."""
-    key = np.fromiter(map(xxhash.xxh64_intdigest, map(text.__getitem__, starmap(slice, zip(begin.tolist(), stop.tolist())))), np.uint64, len(begin))
     lanes = np.ndarray(len(text) + 1, np.uint64, text + bytes(8), strides=(1,))
+    key = keys(text, lanes, begin, stop)
     last = np.uint64((1 << (2 * len(begin)).bit_length()) - 1)
-    holder = np.full(int(last) + 1, -1)
+    size, holder = stop - begin, np.full(int(last) + 1, -1)
     slot, left = (key & last).astype(np.int64), np.arange(len(begin))
     while len(left):
         at = slot[left]
         free = holder[at] < 0
         holder[at[free]] = left[free]  # of several claims on a slot the last stands
         held = holder[at]
-        same = (key[held] == key[left]) & (stop[held] - begin[held] == stop[left] - begin[left])
-        same[same] = _equal(lanes, begin[held[same]], begin[left[same]], (stop - begin)[left[same]])
+        same = held == left
+        alike = np.flatnonzero(~same & (key[held] == key[left]) & (size[held] == size[left]))
+        same[alike] = _equal(lanes, begin[held[alike]], begin[left[alike]], size[left[alike]])
         left = left[~same]
         slot[left] = (slot[left] + 1) & int(last)
     return slot, holder
@@ -88,11 +141,22 @@ def _table(words: list[bytes], row: np.ndarray, old: int) -> Table:
         first = first[row[first] == row[first + n - 1]]
         spans.append((first, first + n - 1))
     first, last = (np.concatenate(x) for x in zip(*spans))
-    begin, stop = begin[first], stop[last]
-    slot, holder = intern(text, begin, stop)
+    slot, holder = intern(text, begin[first], stop[last])
     used = np.flatnonzero(holder >= 0)
+    first_used, last_used = first[holder[used]], last[holder[used]]
+    # The checksum of an n-gram follows from those of its words.
+    own = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+    checksum = own[first_used]
+    for k in range(1, LONGEST):
+        on = np.flatnonzero(last_used - first_used >= k)
+        word = first_used[on] + k
+        spaced = _joined(checksum[on], np.full(len(on), zlib.crc32(b" "), np.uint32), 1)
+        checksum[on] = _joined(spaced, own[word], np.minimum(size[word], 63))
+    longer = np.cumsum(np.append(0, size > 63))
+    long = np.flatnonzero(longer[last_used + 1] > longer[first_used])
+    checksum[long] = [zlib.crc32(text[a:b]) for a, b in zip(begin[first_used[long]].tolist(), stop[last_used[long]].tolist())]
     bucket = np.zeros(len(holder), np.int64)
-    bucket[used] = [zlib.crc32(text[a:b]) % BUCKETS for a, b in zip(begin[holder[used]].tolist(), stop[holder[used]].tolist())]
+    bucket[used] = checksum % BUCKETS
     return Table(row[first], slot, bucket, np.bincount(slot, minlength=len(holder)))
 
 
