@@ -79,8 +79,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside the held-out quarter."""
     documents = _table(spark, folder, "documents").withColumn("held_out", language_id.held_out(F.col("doc_id")))
-    taught = documents.where("not held_out").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    return toxic_spans.predict(documents.select("doc_id", "held_out", "text"), toxic_spans.fit(taught))
+    model = toxic_spans.fit(documents.where("not held_out"), _table(spark, folder, "labels"))
+    return toxic_spans.predict(documents.select("doc_id", "held_out", "text"), model)
 
 
 def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:

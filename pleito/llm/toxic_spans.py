@@ -51,14 +51,14 @@ def _terms(word: str) -> list[str]:
 
 
 def _slots(word: str) -> list[int]:
-    """Feature slots of a word: whole, stems and ending, then whole and stem as the word before and after another."""
+    """Feature slots of a word: any word, whole, stems and ending, then whole and stem as the word before and after another."""
     text = word.encode("utf-8", "replace")
     whole, *stems = zlib.crc32(text), *[zlib.crc32(text[:k], k) for k in _STEMS]
-    features = whole, *stems, zlib.crc32(text[-3:], 1), whole ^ 0x5A5A5, stems[2] ^ 0x5A5A5, whole ^ 0xA5A5A, stems[2] ^ 0xA5A5A
+    features = 0, whole, *stems, zlib.crc32(text[-3:], 1), whole ^ 0x5A5A5, stems[2] ^ 0x5A5A5, whole ^ 0xA5A5A, stems[2] ^ 0xA5A5A
     return [f % SLOTS for f in features]
 
 
-_OWN, _BEFORE, _AFTER = slice(0, 7), slice(7, 9), slice(9, 11)
+_OWN, _BEFORE, _AFTER = slice(0, 8), slice(8, 10), slice(10, 12)
 
 
 # The field --------------------------------------------------------------------
@@ -130,6 +130,7 @@ def train_field(runs: list[list[str]], labels: np.ndarray, rounds: int = 80, rat
     inner = ~first[1:]
     y = labels.astype(float)
     weights, moves = np.zeros(SLOTS), np.array([[0.0, -2.0], [0.0, 0.0]])
+    weights[0] = -3  # a word of which nothing is known is most likely clean
     seen, moves_seen = np.full(SLOTS, 1e-8), np.full((2, 2), 1e-8)
     before = np.where(first, 0, np.append(0, y[:-1]))
     actual = np.array([[((before == i) & (y == j)).sum() for j in (0, 1)] for i in (0, 1)])
@@ -157,12 +158,19 @@ def train_field(runs: list[list[str]], labels: np.ndarray, rounds: int = 80, rat
 
 # Learning from labelled documents -------------------------------------------------
 
-def _sample(labelled: DataFrame, texts_per_label: int) -> DataFrame:
-    """About ``texts_per_label`` different texts of each label, chosen by their hash, as a stored table."""
-    text = F.xxhash64("text")
-    sizes = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count_distinct(text).alias("n")).collect()}
+def _sample(documents: DataFrame, labels: DataFrame, texts_per_label: int) -> DataFrame:
+    """About ``texts_per_label`` different texts of each label as a stored table (text, toxic).
+
+    Labels are matched with hashes of the texts, and these decide.  Only the
+    chosen texts themselves are moved.
+    """
+    hashed = documents.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    told = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = save(hashed.select("doc_id", "hash").join(told, "doc_id").groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id")), "labelled-hashes")
+    sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, texts_per_label / sizes.get(1, 1))).otherwise(min(1.0, texts_per_label / sizes.get(0, 1)))
-    return save(labelled.where(F.pmod(text, F.lit(1_000_000)) < share * 1_000_000).distinct(), "labelled-texts")
+    chosen = texts.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)
+    return save(hashed.join(F.broadcast(chosen), ["doc_id", "hash"]).select("text", "toxic").distinct(), "labelled-texts")
 
 
 def _telling_terms(sample: DataFrame) -> set[str]:
@@ -190,7 +198,7 @@ def _telling_terms(sample: DataFrame) -> set[str]:
         return set()
     counted = sample.mapInArrow(terms, "term string, toxic int, texts long").groupBy("term").agg(
         F.sum(F.col("texts") * F.col("toxic")).alias("bad"), F.sum(F.col("texts") * (1 - F.col("toxic"))).alias("clean"))
-    rate = lambda n, total: (n + 0.5) / (total + 1)
+    rate = lambda n, total: (n + 2) / (total + 4)
     told = counted.where("bad >= 3").where(rate(F.col("bad"), sizes[1]) >= 8 * rate(F.col("clean"), sizes[0]))
     return {r.term for r in told.select("term").collect()}
 
@@ -228,16 +236,15 @@ def _logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1) ->
     return weights
 
 
-def fit(labelled: DataFrame, texts_per_label: int = 3000, runs_per_kind: int = 3000) -> Model:
-    """Learn from ``labelled`` (text, toxic 0 or 1); rows without text or label teach nothing.
+def fit(documents: DataFrame, labels: DataFrame, texts_per_label: int = 3000, runs_per_kind: int = 3000) -> Model:
+    """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1); rows without text or label teach nothing.
 
     About ``texts_per_label`` texts of each label are used.  The field learns
     from at most ``runs_per_kind`` runs of 32 words of each kind, taken from four
     fifths of them in the order of a hash.  The other fifth sets how a text's
     score follows from its words.  Without both labels every text scores 0.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sample = _sample(labelled, texts_per_label)
+    sample = _sample(documents, labels, texts_per_label)
     telling = _telling_terms(sample)
     aside = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 4
     runs = save(_runs(sample.where(~aside), telling), "word-runs")
@@ -283,11 +290,14 @@ def _word_chances(tokens: list[np.ndarray], known: _WordScores, model: Model) ->
 
 
 def _summary(words: np.ndarray, chances: np.ndarray) -> list[float]:
-    """What a text's score rests on: toxic words expected, their share, the most toxic word, and different toxic words expected."""
-    order = np.flatnonzero(chances > 1e-3)
+    """What a text's score rests on: toxic words expected, their share, the most toxic word, and different toxic words expected.
+
+    Words that are hardly toxic don't count, however many a long text has.
+    """
+    order = np.flatnonzero(chances > 0.05)
     order = order[np.argsort(-chances[order], kind="stable")]
     different = float(chances[order[np.unique(words[order], return_index=True)[1]]].sum())
-    total = float(chances.sum())
+    total = float(chances[order].sum())
     return [1.0, float(np.log(total + 0.01)), float(np.log(total / max(len(chances), 20) + 1e-4)), float(chances.max(initial=0)),
             float(np.log(different + 0.01))]
 
