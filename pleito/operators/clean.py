@@ -19,7 +19,7 @@ from pleito.sources.tables import conform
 
 def conform_cases(df: DataFrame) -> DataFrame:
     """The 17 case columns in bronze order with bronze types; load columns dropped."""
-    return conform(df, S.CASE_SCHEMA)
+    return conform(df, S.CASE_SCHEMA, parse=True)
 
 
 def parse_dates(df: DataFrame, cols: list[str] | None = None,
@@ -101,7 +101,7 @@ def to_silver(bronze: DataFrame, as_of: dt.date | str | Column | None = S.DEFAUL
     keep = keep or []
     carried = [F.col(c) for c in keep]
     typed_df = bronze.select(*carried, *[F.col(c) for c in S.CASE_COLUMNS])
-    typed_df = conform(typed_df, _layout_with(typed_df, keep))
+    typed_df = conform(typed_df, _layout_with(typed_df, keep), parse=True)
     out = (
         typed_df.transform(parse_dates)
         .transform(with_end_date, as_of)

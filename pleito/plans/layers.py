@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pleito import schema as S
+from pleito.functions.columns import utc_date
+from pleito.operators import closing as closings
 from pleito.operators.clean import conform_cases, to_silver
 from pleito.plans import pipeline
 from pleito.plans.pipeline import Store
@@ -216,3 +218,28 @@ def _csv_text_sql() -> str:
 
 # Text read back from the CSV export: money with two places, empty text as null.
 CASE_CSV_EXPORT_SQL = _csv_text_sql()
+
+
+CLOSED_PORTFOLIOS = "carteira_fechada"
+
+
+def monthly_close(spark: SparkSession, source_dir: str, closing: dt.date | str | None = None,
+                  root: str | None = None, database: str = "pleito") -> DataFrame:
+    """Open cases and claims at each month end as known then, and what changed since the one before.
+
+    Each closing's portfolio is stored as its own partition of a table.  With
+    ``closing``, a month end, only that one is reported and replaced.
+    """
+    extracts, last = read_extracts(spark, source_dir), None
+    if closing is not None:
+        last = dt.date.fromisoformat(closing) if isinstance(closing, str) else closing
+        if (last + dt.timedelta(days=1)).day != 1:
+            raise ValueError(f"{last} is not the last day of a month")
+        extracts = extracts.filter(utc_date("carregado_em") <= F.lit(last))
+    report, portfolios = closings.monthly_close(extracts, last), closings.closed_portfolios(extracts, last)
+    if last:
+        report, portfolios = (t.filter(F.col(closings.CLOSING) == F.lit(last)) for t in (report, portfolios))
+    root = root or storage.new_folder(spark, CLOSED_PORTFOLIOS)
+    storage.replace_partitions(spark, portfolios.hint("rebalance", closings.CLOSING), f"{database}.{CLOSED_PORTFOLIOS}",
+                               f"{root.rstrip('/')}/{CLOSED_PORTFOLIOS}", closings.CLOSING)
+    return report

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pleito import schema as S
 from pleito.functions.columns import case_key
-from pleito.operators import clean, insights, kpis, ledger, snapshot
+from pleito.operators import clean, comparables, docket_flow as flow, insights, kpis, ledger, snapshot
 from pleito.operators import movements as mv
 from pleito.operators import portfolio as pf
 from pleito.operators.clean import to_silver
@@ -324,3 +324,13 @@ def settlement_value_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Settled amount over claim value of settled cases, per practice area."""
     return mv.settlement_ratios(current_portfolio(spark, source_dir),
                                 read_movements(spark, source_dir))
+
+
+def comparable_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the twenty closed cases most like each open case ended."""
+    return comparables.comparable_cases(current_portfolio(spark, source_dir))
+
+
+def docket_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each kind of movement follows another, and after how many days."""
+    return flow.docket_flow(read_movements(spark, source_dir))

@@ -110,11 +110,20 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def current_version(spark: SparkSession, root: str) -> str:
-    """Folder of the newest committed version of a layer."""
+    """Folder of the newest committed version of a layer, or ``root`` itself if it holds a plain table.
+
+    A plain table is a file, or a folder with files or partitions of its own,
+    as other tools write them.
+    """
     versions = committed_versions(spark, root)
-    if not versions:
-        raise LayerNotFoundError(f"no committed version under {root}")
-    return versions[-1]
+    if versions:
+        return versions[-1]
+    fs, path = _fs(spark, root)
+    if fs.exists(path):
+        names = [st.getPath().getName() for st in fs.listStatus(path)]
+        if any(not n.startswith(("_", ".")) and not _VERSION_RE.match(n) for n in names):
+            return root
+    raise LayerNotFoundError(f"no committed version and no table under {root}")
 
 
 def write_layer(df: DataFrame, root: str, fmt: str = "parquet",
@@ -165,20 +174,34 @@ def _literal(text: str) -> str:
 
 
 def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
-    """Register an external table at ``location``; a no-op if it already exists."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING {fmt} LOCATION {_literal(location)}")
+    """Register an external table at ``location`` with all its partitions; a no-op if it already exists."""
+    if not table_exists(spark, name):
+        spark.sql(f"CREATE TABLE {_quote(name)} USING {fmt} LOCATION {_literal(location)}")
+        find_partitions(spark, name)
+
+
+def find_partitions(spark: SparkSession, name: str) -> bool:
+    """Make the catalog know all partitions at the table's location; false if it has none."""
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
+    return partitioned
 
 
 def repoint_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
-    """Point an existing table at ``location``, re-registering if the columns differ.
+    """Point an existing table at ``location``, re-registering if the columns differ or it has partitions.
 
     Cached metadata and files are refreshed, so readers by name see the new
-    location's rows and columns, never stale ones.
+    location's rows and columns, never stale ones.  A new registration is
+    complete before it takes the old one's name.
     """
     new_schema = spark.read.format(fmt).load(location).schema
-    if spark.table(name).schema != new_schema:
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
+    if partitioned or spark.table(name).schema != new_schema:
+        staged = f"{name}__{uuid.uuid4().hex[:8]}"
+        register_table(spark, staged, location, fmt)
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        register_table(spark, name, location, fmt)
+        spark.sql(f"ALTER TABLE {_quote(staged)} RENAME TO {_quote(name)}")
     else:
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION {_literal(location)}")
     spark.catalog.refreshTable(name)
@@ -195,6 +218,12 @@ def publish(spark: SparkSession, df: DataFrame, name: str, root: str,
     return path
 
 
+def replace_partitions(spark: SparkSession, df: DataFrame, name: str, location: str, by: str) -> None:
+    """Replace only the partitions of table ``name`` (by column ``by``) that ``df`` has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(location)
+    point_table(spark, name, location)
+
+
 def point_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
     """Make table ``name`` resolve to ``location``: register it, or repoint it if it exists.
 

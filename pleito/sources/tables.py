@@ -20,17 +20,34 @@ class MissingColumnsError(ValueError):
     """Raised when an input lacks columns of its declared layout."""
 
 
+class ColumnTypeError(ValueError):
+    """Raised when a column's type cannot hold only values of the declared one."""
+
+
+#: Types whose values all fit the declared type unchanged.
+_FITS = {
+    "void": {"string", "double", "bigint", "date", "timestamp"},
+    "tinyint": {"bigint", "double"},
+    "smallint": {"bigint", "double"},
+    "int": {"bigint", "double"},
+    "float": {"double"},
+    "timestamp_ntz": {"timestamp"},
+}
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` inside source folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, layout: T.StructType) -> DataFrame:
+def conform(df: DataFrame, layout: T.StructType, parse: bool = False) -> DataFrame:
     """Select ``layout``'s columns in order with its types.
 
     Extra columns are dropped; a missing column raises
-    :class:`MissingColumnsError`.  Casts never fail: a value that does not fit
-    becomes null.
+    :class:`MissingColumnsError`, and one whose values might not fit the
+    declared type a :class:`ColumnTypeError`, so no value is lost on the way.
+    With ``parse``, values of other types are read as the declared one instead,
+    and those that don't fit become null.
     """
     present = set(df.columns)
     missing = [f.name for f in layout.fields if f.name not in present]
@@ -38,9 +55,10 @@ def conform(df: DataFrame, layout: T.StructType) -> DataFrame:
         raise MissingColumnsError(f"input lacks columns {missing}")
     cols = []
     for f in layout.fields:
-        src = df.schema[f.name].dataType
-        c = F.col(f.name)
-        cols.append((c if src == f.dataType else c.try_cast(f.dataType)).alias(f.name))
+        given, declared = df.schema[f.name].dataType.simpleString(), f.dataType.simpleString()
+        if not parse and given != declared and declared not in _FITS.get(given, ()):
+            raise ColumnTypeError(f"column {f.name} is {given}, expected {declared}")
+        cols.append((F.col(f.name) if given == declared else F.col(f.name).try_cast(f.dataType)).alias(f.name))
     return df.select(*cols)
 
 
