@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pleito import schema as S
 from pleito.functions.columns import case_key
-from pleito.operators import clean, comparables, docket_flow as flow, insights, kpis, ledger, snapshot
+from pleito.operators import (
+    case_mix,
+    clean,
+    comparables,
+    forecast,
+    insights,
+    kpis,
+    ledger,
+    snapshot,
+    spelling,
+)
+from pleito.operators import docket_flow as flow
 from pleito.operators import movements as mv
 from pleito.operators import portfolio as pf
 from pleito.operators.clean import to_silver
@@ -334,3 +345,20 @@ def comparable_cases(spark: SparkSession, source_dir: str) -> DataFrame:
 def docket_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each kind of movement follows another, and after how many days."""
     return flow.docket_flow(read_movements(spark, source_dir))
+
+
+def firm_case_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each outside firm's wins against those expected from its mix of cases."""
+    return case_mix.firm_case_mix(current_portfolio(spark, source_dir), read_firms(spark, source_dir))
+
+
+def standard_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current portfolio with one spelling per label and name."""
+    return spelling.standard_cases(snapshot.current_snapshot(read_extracts(spark, source_dir)),
+                                   read_areas(spark, source_dir), read_firms(spark, source_dir))
+
+
+def spend_forecast(spark: SparkSession, source_dir: str, as_of: AsOf = S.DEFAULT_AS_OF) -> DataFrame:
+    """Spend per expense type: forecast for the next six months and tested on the last six."""
+    day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return forecast.spend_forecast(read_ledger(spark, source_dir), day)
