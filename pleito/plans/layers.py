@@ -243,3 +243,39 @@ def monthly_close(spark: SparkSession, source_dir: str, closing: dt.date | str |
     storage.replace_partitions(spark, portfolios.hint("rebalance", closings.CLOSING), f"{database}.{CLOSED_PORTFOLIOS}",
                                f"{root.rstrip('/')}/{CLOSED_PORTFOLIOS}", closings.CLOSING)
     return report
+
+
+def insights_report(spark: SparkSession, source_dir: str, root: str | None = None,
+                    database: str = "pleito_analises") -> DataFrame:
+    """All KPIs and analyses in one long table, after running every layer."""
+    store = _store(spark, root, database, "analises")
+    pipeline.medallion(spark, read_extracts(spark, source_dir), store)
+    return spark.table(pipeline.build_report(spark, store))
+
+
+def _report_sql() -> str:
+    """Every result's own SQL, turned into one row per key and measure."""
+    from pleito.operators import insights, kpis
+
+    results = {
+        "kpi_outcome_rates": (kpis.OUTCOME_RATES_SQL, ["taxa_sucesso_ganho_pct", "taxa_acordo_pct", "total_processos_finalizados"]),
+        "kpi_resolution_time": (kpis.RESOLUTION_TIME_SQL, ["tempo_medio_dias", "total_processos_finalizados"]),
+        "kpi_cost_by_outcome": (kpis.COST_PROFILE_SQL, [
+            "custo_medio_total", "custo_medio_custas", "custo_medio_honorarios", "valor_causa_medio", "total_processos_finalizados"]),
+        "kpi_workload": (kpis.WORKLOAD_SQL, ["total_processos"]),
+        "risk_distribution": (insights.RISK_DISTRIBUTION_SQL, ["count"]),
+        "firm_spend": (insights.FIRM_SPEND_SQL, ["custo_total_gastos"]),
+        "slowest_districts": (insights.SLOWEST_DISTRICTS_SQL, ["tempo_medio_dias", "total_processos"]),
+        "risk_outcome_matrix": (insights.RISK_OUTCOME_MATRIX_SQL, ["Acordo", "Ganho", "Perdido"]),
+        "claim_cost_density": (insights.CLAIM_COST_DENSITY_SQL, ["count"]),
+    }
+    rows = []
+    for name, (sql, measures) in results.items():
+        keys = pipeline.REPORT_KEYS[name]
+        columns = ", ".join(f'"{c}"' for c in [*keys, *measures])
+        group = ", ".join(f"{k}::VARCHAR" for k in keys)
+        rows += [f"""SELECT '{name}', [{group}], '{m}', "{m}"::DOUBLE FROM ({sql}) AS t({columns})""" for m in measures]
+    return "\nUNION ALL\n".join(rows)
+
+
+INSIGHTS_REPORT_SQL = _report_sql()

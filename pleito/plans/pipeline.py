@@ -156,6 +156,41 @@ def insights(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
     return out
 
 
+#: Results of the closing report and their key columns.
+REPORT_KEYS = {
+    "kpi_outcome_rates": ["area_juridica"],
+    "kpi_resolution_time": ["tipo_processo", "instancia"],
+    "kpi_cost_by_outcome": ["resultado_final"],
+    "kpi_workload": ["responsavel_interno", "escritorio_externo"],
+    "risk_distribution": ["risco_inicial"],
+    "firm_spend": ["escritorio_externo"],
+    "slowest_districts": ["comarca"],
+    "risk_outcome_matrix": ["risco_inicial"],
+    "claim_cost_density": ["resultado_final", "x_bin", "y_bin"],
+}
+REPORT_TABLE = "relatorio_analises"
+
+
+def as_measures(df: DataFrame, analysis: str, keys: list[str]) -> DataFrame:
+    """One row per row and non-key column of ``df``: (analise, grupo, medida, valor)."""
+    measures = [F.struct(F.lit(c).alias("medida"), F.col(c).cast("double").alias("valor")) for c in df.columns if c not in keys]
+    return df.select(F.lit(analysis).alias("analise"), F.array(*[F.col(k).cast("string") for k in keys]).alias("grupo"),
+                     F.explode(F.array(*measures)).alias("m")).select("analise", "grupo", "m.*")
+
+
+def build_report(spark: SparkSession, store: Store) -> str:
+    """Publish all KPIs and analyses as one long table, read from silver and gold by name."""
+    found = insights(spark, store)
+    gold = dict(zip(REPORT_KEYS, GOLD_TABLES))
+    parts = [as_measures(found[gold.get(name, name)], name, keys) for name, keys in REPORT_KEYS.items()]
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    name = store.name(REPORT_TABLE)
+    storage.publish(spark, report, name, store.path(REPORT_TABLE), store.fmt)
+    return name
+
+
 def ingest_csv(spark: SparkSession, csv_path: str, store: Store,
                rejects_table: str = "bronze_rejeitados") -> tuple[DataFrame, DataFrame]:
     """Load CSV extracts (header, UTF-8) into bronze with the declared schema.
