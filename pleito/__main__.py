@@ -6,12 +6,17 @@
 
 ``run`` writes the job's result as a new version of the layer at
 ``--output`` (Parquet by default, or CSV), or shows the first rows when no
-output is given.
+output is given.  ``--as-of``, ``--closing``, ``--root`` and ``--database`` go to
+jobs that take them; with a lasting root and database, a monthly closing is
+
+    python -m pleito run monthly_close /data/legal/extracts --closing 2024-05-31 \
+        --root /data/legal/store --database juridico
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -36,8 +41,6 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _takes_source(fn) -> bool:
-    import inspect
-
     try:
         params = list(inspect.signature(fn).parameters)
     except (TypeError, ValueError):
@@ -54,6 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("source", help="folder holding processos.parquet, andamentos.parquet, ...")
     run.add_argument("--output", help="layer root to write the result to")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    run.add_argument("--as-of", help="reporting date, yyyy-mm-dd, of jobs that have one")
+    run.add_argument("--closing", help="the one month end, yyyy-mm-dd, that monthly_close closes")
+    run.add_argument("--root", help="folder in which jobs that publish tables keep their layers")
+    run.add_argument("--database", help="catalog database of the tables that a job publishes")
     run.add_argument("--show", type=int, default=20, help="rows to show without --output")
     args = parser.parse_args(argv)
 
@@ -65,8 +72,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see `pleito list`")
+    options = {k: v for k in ("as_of", "closing", "root", "database") if (v := getattr(args, k)) is not None}
+    unknown = options.keys() - inspect.signature(registry[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} has no option {', '.join('--' + k.replace('_', '-') for k in sorted(unknown))}")
     spark = SparkSession.builder.appName(f"pleito-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.source)
+    result = registry[args.job](spark, args.source, **options)
     if args.output:
         from pleito.sources import storage
 

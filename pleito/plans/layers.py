@@ -115,7 +115,7 @@ def partitioned_silver_write(spark: SparkSession, source_dir: str, root: str | N
     """Write silver partitioned by filing year; count the rows read back per partition."""
     root = root or storage.new_folder(spark, "silver-by-year")
     silver = to_silver(read_extracts(spark, source_dir), as_of)
-    storage.write_layer(silver.withColumn("ano", F.year("data_distribuicao")), root,
+    storage.write_layer(silver.withColumn("ano", F.year("data_distribuicao")).hint("rebalance", "ano"), root,
                         partition_by=["ano"])
     back = storage.read_layer(spark, root)
     return back.groupBy(F.col("ano").cast("int").alias("ano")).agg(

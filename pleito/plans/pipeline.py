@@ -214,6 +214,7 @@ def ingest_csv(spark: SparkSession, csv_path: str, store: Store,
 
 
 QUARANTINE_TABLE = "bronze_quarentena"
+REASONS_TABLE = "bronze_quarentena_motivos"
 
 
 def validate(spark: SparkSession, raw: DataFrame, areas: DataFrame, store: Store,
@@ -222,7 +223,7 @@ def validate(spark: SparkSession, raw: DataFrame, areas: DataFrame, store: Store
 
     The checked rows are stored once, so the quarantine table, silver and the
     per-reason counts all read the same result instead of re-running the
-    checks.  Returns the count of rows breaking each rule.
+    checks.  The counts of rows breaking each rule are published and returned.
     """
     from pleito.operators import quality
 
@@ -233,4 +234,6 @@ def validate(spark: SparkSession, raw: DataFrame, areas: DataFrame, store: Store
                     store.path(QUARANTINE_TABLE), store.fmt)
     storage.publish(spark, to_silver(quality.clean_rows(checked), as_of),
                     store.name(S.SILVER_TABLE), store.path(S.SILVER_TABLE), store.fmt)
-    return quality.reason_counts(checked)
+    counts = store.name(REASONS_TABLE)
+    storage.publish(spark, quality.reason_counts(checked), counts, store.path(REASONS_TABLE), store.fmt)
+    return spark.table(counts)

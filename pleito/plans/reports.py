@@ -18,6 +18,7 @@ from pleito.operators import (
     case_mix,
     clean,
     comparables,
+    dossier,
     forecast,
     insights,
     kpis,
@@ -362,3 +363,10 @@ def spend_forecast(spark: SparkSession, source_dir: str, as_of: AsOf = S.DEFAULT
     """Spend per expense type: forecast for the next six months and tested on the last six."""
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     return forecast.spend_forecast(read_ledger(spark, source_dir), day)
+
+
+def case_dossier(spark: SparkSession, source_dir: str, root: str | None = None, database: str = "pleito") -> DataFrame:
+    """One row per case from all sources, published as a gold table."""
+    found = dossier.case_dossier(current_portfolio(spark, source_dir), read_movements(spark, source_dir),
+                                 read_ledger(spark, source_dir), read_firms(spark, source_dir))
+    return _publish_gold(spark, found, "gold_dossie_processos", root, database)

@@ -276,7 +276,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
+# Columns are checked against the header: a file with other columns, or in another order, is refused.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE", "enforceSchema": "false"}
 
 
 def money_as_text(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -87,3 +87,12 @@ def test_plain_tables_are_read_and_wrong_types_refused(spark, small_dir, tmp_pat
     wrong = read_extracts(spark, small_dir).withColumn("valor_causa", F.lit("12,5"))
     with pytest.raises(ColumnTypeError):
         conform(wrong, S.BRONZE_SCHEMA)
+
+
+def test_csv_files_with_swapped_columns_are_refused(spark, small_dir, tmp_path):
+    from pleito.plans import pipeline
+
+    columns = ["tipo_processo", "id_processo", *read_extracts(spark, small_dir).columns[2:]]
+    path = storage.export_csv(read_extracts(spark, small_dir).select(*columns), f"{tmp_path}/csv")
+    with pytest.raises(Exception, match="(?i)header"):
+        pipeline.ingest_csv(spark, path, pipeline.Store(f"{tmp_path}/store", "csv_db"))
