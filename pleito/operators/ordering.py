@@ -65,3 +65,15 @@ def with_previous(df: DataFrame, order: list[str | Column], name: str = "anterio
     inner = F.lag(row).over(Window.partitionBy(_RANGE).orderBy(_ROW))
     return ranged.withColumn(name, inner).join(F.broadcast(border), _RANGE).select(
         *df.columns, F.coalesce(name, "_last").alias(name))
+
+
+def last_seen(df: DataFrame, order: list[str | Column], value: Column, name: str) -> DataFrame:
+    """Add the latest non-null ``value`` of all rows before each row in the whole order."""
+    ranged = in_ranges(df.withColumn(name, value), order)
+    earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy(_RANGE).agg(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(_ROW))).alias("_end"))
+    # One row per range, so this window stays small.
+    border = ends.select(_RANGE, F.last("_end", True).over(earlier().orderBy(_RANGE)).alias("_end"))
+    inner = F.last(name, True).over(earlier(_RANGE).orderBy(_ROW))
+    return ranged.withColumn(name, inner).join(F.broadcast(border), _RANGE).select(
+        *df.columns, F.coalesce(name, "_end").alias(name))

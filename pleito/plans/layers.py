@@ -17,10 +17,11 @@ from pleito import schema as S
 from pleito.functions.columns import utc_date
 from pleito.operators import closing as closings
 from pleito.operators.clean import conform_cases, to_silver
+from pleito.operators.profile import profile
 from pleito.plans import pipeline
 from pleito.plans.pipeline import Store
 from pleito.sources import storage
-from pleito.sources.tables import conform, read_extracts
+from pleito.sources.tables import conform, read_extracts, read_table
 
 AsOf = dt.date | str
 
@@ -279,3 +280,19 @@ def _report_sql() -> str:
 
 
 INSIGHTS_REPORT_SQL = _report_sql()
+
+
+SOURCE_TABLES = ("processos", "andamentos", "despesas", "escritorios", "areas")
+
+
+def table_profile(spark: SparkSession, source_dir: str, root: str | None = None, database: str = "pleito") -> DataFrame:
+    """Profile of every column of all source tables; each run's profile is stored beside the earlier ones."""
+    parts = [profile(read_table(spark, source_dir, t), t) for t in SOURCE_TABLES]
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    run = dt.datetime.now(dt.timezone.utc).strftime("e%Y%m%dT%H%M%S%f")
+    root = root or storage.new_folder(spark, "perfis")
+    storage.replace_partitions(spark, found.withColumn("execucao", F.lit(run)), f"{database}.perfil_tabelas",
+                               f"{root.rstrip('/')}/perfil_tabelas", "execucao")
+    return spark.table(f"{database}.perfil_tabelas").filter(F.col("execucao") == run).drop("execucao")

@@ -18,6 +18,7 @@ from pleito.operators import (
     case_mix,
     clean,
     comparables,
+    deadlines,
     dossier,
     forecast,
     insights,
@@ -370,3 +371,9 @@ def case_dossier(spark: SparkSession, source_dir: str, root: str | None = None,
     found = dossier.case_dossier(current_portfolio(spark, source_dir), read_movements(spark, source_dir),
                                  read_ledger(spark, source_dir), read_firms(spark, source_dir))
     return _publish_gold(spark, found, "gold_dossie_processos", root, database)
+
+
+def deadline_control(spark: SparkSession, source_dir: str, as_of: AsOf = S.DEFAULT_AS_OF) -> DataFrame:
+    """Reply deadlines that publications start, and whether a filing met them."""
+    day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return deadlines.deadline_control(read_movements(spark, source_dir), day)
