@@ -322,11 +322,12 @@ def open_case_aging(cases: DataFrame, movements: DataFrame, as_of) -> DataFrame:
 
     Movements are reduced to one latest date per case key before the join,
     so the join meets one row per case on each side.  Cases without any
-    movement fall in ``sem_andamento``.
+    movement by then fall in ``sem_andamento``.
     """
     from pleito.functions.columns import case_key
 
-    last = movements.groupBy(case_key("id_processo").alias("chave")).agg(
+    past = movements.filter(utc_date("ocorrido_em") <= F.lit(as_of))
+    last = past.groupBy(case_key("id_processo").alias("chave")).agg(
         F.max("ocorrido_em").alias("_last"))
     open_rows = cases.filter(F.col("status") == S.STATUS_OPEN).select("chave", "responsavel_interno")
     j = open_rows.join(last, "chave", "left")
@@ -375,7 +376,7 @@ def _aging_sql() -> str:
     return PORTFOLIO_CTE + """
 , last AS (
   SELECT regexp_replace(id_processo, '[^0-9]', '', 'g') AS chave, max(ocorrido_em) AS l
-  FROM andamentos GROUP BY 1
+  FROM andamentos WHERE ocorrido_em::TIMESTAMP::DATE <= DATE '2024-06-30' GROUP BY 1
 ), j AS (
   SELECT p.responsavel_interno,
          datediff('day', (last.l AT TIME ZONE 'UTC')::DATE, DATE '2024-06-30') AS idade,
