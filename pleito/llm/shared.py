@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 #: Lets Spark delete the shuffle files of a query once the query has ended.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Tables that ``save`` wrote in this process, with their folders.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the session names in ``spark.checkpoint.dir``; one beside the warehouse if unset."""
@@ -23,7 +27,7 @@ def save(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that outlive any executor, and the plan
     up to here runs once, so its shuffle files go as soon as the table is
     written.  The result of a job may still read these files, so
-    they stay until the folder's own retention removes them.
+    they stay until ``forget`` or the folder's own retention removes them.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
@@ -33,7 +37,18 @@ def save(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    saved = spark.read.schema(df.schema).parquet(path)
+    _written[saved] = path
+    return saved
+
+
+def forget(saved: DataFrame) -> None:
+    """Delete a table that ``save`` wrote in this process and that nothing reads any more."""
+    path = _written.pop(saved, None)
+    if path:
+        context = saved.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def with_exact_id(documents: DataFrame) -> DataFrame:

@@ -112,6 +112,24 @@ def test_parts_in_earlier_documents_do_not_hide_a_passage(spark):
     assert {(r.doc_id, r.source_id, r.begin, r.stop) for r in found} == {(10 * k + 4, 10 * k + 3, 0, 60) for k in range(20)}
 
 
+def test_parts_in_earlier_documents_do_not_hide_a_passage_within_other_text(spark):
+    rows = []
+    for k in range(20):
+        passage = prose(100 + k, 100)
+        rows += [(10 * k + 1, " ".join(prose(200 + k, 60) + passage[:45])), (10 * k + 2, " ".join(passage[55:] + prose(300 + k, 60))),
+                 (10 * k + 3, " ".join(prose(400 + k, 70) + passage)), (10 * k + 4, " ".join(passage + prose(500 + k, 70)))]
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.source_id, r.begin, r.stop) for r in found} == {(10 * k + 4, 10 * k + 3, 0, 100) for k in range(20)}
+
+
+def test_a_word_repeated_throughout_is_a_passage_and_texts_beyond_a_block_are_read_whole(spark):
+    long = prose(70, 250_000)  # over a megabyte of made-up words
+    rows = [(1, " ".join(["of"] * 7 + prose(71, 60) + ["of"] * 90)), (2, " ".join(prose(72, 60) + ["of"] * 70)),
+            (3, " ".join(long)), (4, " ".join(prose(73, 60) + long[-80:])), (5, " ".join(long))]
+    found = {(r.doc_id, r.source_id, r.begin, r.stop, r.source_begin) for r in passages.repeated_passages(documents(spark, rows)).collect()}
+    assert found == {(2, 1, 60, 130, 67), (4, 3, 60, 140, 249_920), (5, 3, 0, 250_000, 0)}
+
+
 def brute_contamination(text: str | None, items: list[tuple[str, str]], window: int = 13):
     split = lambda t: re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = split(text), set(), set()
