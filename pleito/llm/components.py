@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pleito.llm.shared import save
+from pleito.llm.shared import forget, save
 
 
 def connect(edges: DataFrame) -> DataFrame:
@@ -27,7 +27,9 @@ def connect(edges: DataFrame) -> DataFrame:
         larger = save(larger, "larger-edges")
         low = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(low, "a").select("b", "low").toDF("a", "b").union(low.toDF("a", "b"))
-        edges = save(down(smaller), "edges")
+        before, edges = edges, save(down(smaller), "edges")
+        forget(before)
+        forget(larger)
         now = state(edges)
         if now == seen:
             return edges.toDF("node", "root").union(edges.select("b", "b").distinct())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pleito.llm import words
 from pleito.llm.components import connect
-from pleito.llm.shared import only, save, with_exact_id
+from pleito.llm.shared import forget, only, save, with_exact_id
 
 SHINGLE = 5
 
@@ -227,11 +227,17 @@ def _all_links(listed: DataFrame, shingles: DataFrame) -> DataFrame:
             "token", F.struct("set_id", "size", "place").alias("leader"))
         more = save(_similar(_links_to_leaders(outside.select(*listed.columns), members, tried), shingles), "links")
         links = links.union(more)
-        if 50 * more.select("a").distinct().count() <= outside.select("set_id").distinct().count():
+        wide = 50 * more.select("a").distinct().count() > outside.select("set_id").distinct().count()
+        forget(mixed)
+        if not wide:
             break
         tried *= 4
-    rest = save(_links_between_groups(_mixed_lists(listed, links)), "candidates")
-    return links.union(save(_similar(rest, shingles), "links"))
+    mixed = _mixed_lists(listed, links)
+    rest = save(_links_between_groups(mixed), "candidates")
+    forget(mixed)
+    links = links.union(save(_similar(rest, shingles), "links"))
+    forget(rest)
+    return links
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -253,10 +259,15 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         F.min("version").alias("version"))
     texts = documents.select("text", F.xxhash64("text").alias("version")).join(
         needed.select("version"), "version", "left_semi")
-    roots = connect(_all_links(listed, save(_shingles(texts), "shingles")))
+    shingles = save(_shingles(texts), "shingles")
+    links = _all_links(listed, shingles)
+    forget(shingles)
+    forget(listed)
+    roots = connect(links)
     grouped = members.join(roots.toDF("set_id", "root"), "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root"))
     grouped = save(grouped, "groups")
+    forget(described)
     lowest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     return grouped.join(lowest, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
