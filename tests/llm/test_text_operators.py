@@ -70,6 +70,23 @@ def test_near_copies_that_only_form_a_chain_are_one_group(spark):
     assert {r.component_id for r in jaccard_join.similar_groups(documents(spark, rows)).collect()} == {0}
 
 
+def test_whole_sets_are_compared_only_where_sketches_allow_it(spark, monkeypatch):
+    # Made-up pairs of texts that share 80 percent of their words in one piece, too few for a link.
+    rows = [(2 * k + side, " ".join(prose(k, 320) + prose(100 + 2 * k + side, 80))) for k in range(10) for side in (0, 1)]
+    compared = []
+
+    def save(df, name, write=jaccard_join.save):
+        saved = write(df, name)
+        if name == "shingles":
+            compared.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(jaccard_join, "save", save)
+    found = jaccard_join.similar_groups(documents(spark, rows)).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert sum(compared) == 0
+
+
 def test_one_of_each_group_keeps_columns_and_texts_without_words(spark):
     kept = jaccard_join.one_of_each_group(documents(spark, texts()))
     assert kept.columns == ["doc_id", "text", "version", "root"]
