@@ -139,6 +139,16 @@ def test_parts_in_earlier_documents_do_not_hide_a_passage_within_other_text(spar
     assert {(r.doc_id, r.source_id, r.begin, r.stop) for r in found} == {(10 * k + 4, 10 * k + 3, 0, 100) for k in range(20)}
 
 
+def test_a_passage_is_found_where_earlier_documents_have_all_of_it_but_a_word(spark):
+    rows = []
+    for k in range(20):
+        passage = prose(100 + k, 50)
+        rows += [(10 * k + 1, " ".join(prose(200 + k, 60) + passage[:49])), (10 * k + 2, " ".join(passage[1:] + prose(300 + k, 60))),
+                 (10 * k + 3, " ".join(prose(400 + k, 70) + passage)), (10 * k + 4, " ".join(passage + prose(500 + k, 70)))]
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.source_id, r.begin, r.stop) for r in found} == {(10 * k + 4, 10 * k + 3, 0, 50) for k in range(20)}
+
+
 def test_a_word_repeated_throughout_is_a_passage_and_texts_beyond_a_block_are_read_whole(spark):
     long = prose(70, 250_000)  # over a megabyte of made-up words
     rows = [(1, " ".join(["of"] * 7 + prose(71, 60) + ["of"] * 90)), (2, " ".join(prose(72, 60) + ["of"] * 70)),
