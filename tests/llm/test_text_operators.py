@@ -87,6 +87,35 @@ def test_whole_sets_are_compared_only_where_sketches_allow_it(spark, monkeypatch
     assert sum(compared) == 0
 
 
+def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
+    # Made-up copies of one text, or of another copy, with words replaced, left out or put in.
+    source, copies = random.Random(4), [prose(7, 120)]
+    while len(copies) < 400:
+        words = list(copies[0] if source.random() < 0.8 else source.choice(copies))
+        for _ in range(source.randint(0, 9)):
+            at = source.randrange(len(words))
+            words[at : at + source.randint(0, 1)] = prose(source.randrange(10**6), source.randint(0, 1))
+        copies.append(words)
+    sets = [shingles(" ".join(words)) for words in copies]
+    group = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if group[a] != group[b] and 100 * len(x & y) >= 75 * len(x | y):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    met = []
+
+    def differences(pairs, sets, run=jaccard_join._differences):
+        met.append(pairs.count())
+        return run(pairs, sets)
+
+    monkeypatch.setattr(jaccard_join, "_differences", differences)
+    found = jaccard_join.similar_groups(documents(spark, [(k, " ".join(words)) for k, words in enumerate(copies)])).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert len(set(group)) > 20
+    assert sum(met) < 10 * len(copies)
+
+
 def test_one_of_each_group_keeps_columns_and_texts_without_words(spark):
     kept = jaccard_join.one_of_each_group(documents(spark, texts()))
     assert kept.columns == ["doc_id", "text", "version", "root"]
