@@ -68,6 +68,19 @@ def test_words_dealt_to_many_tasks_are_all_compared(spark):
     assert found == {w: n for w, n in near.items() if n}
 
 
+def test_words_of_equal_letters_are_seldom_compared_letter_by_letter(monkeypatch):
+    source = random.Random(3)
+    words = {"".join(source.sample("entairos", 8)) for _ in range(400)}
+    words |= {"", "e", "en", "ne", "entente", "ententes", "enteñte", "ente\u01f1te", "e" * 20, "e" * 21, "e" * 10 + "n" + "e" * 10}
+    words = sorted(words | {w[:k] + x + w[k + 1 :] for w in list(words)[:40] for k in (0, 4, 7) for x in ("", "z")})
+    compared = []
+    exact = spelling_variants.one_edit
+    monkeypatch.setattr(spelling_variants, "one_edit", lambda a, b: compared.append(a) or exact(a, b))
+    found = {(words[a], words[b]) for a, b in spelling_variants.near_pairs(words, words)}
+    assert found == {(a, b) for a in words for b in words if apart_by_one(a, b)}
+    assert len(compared) < 2 * (len(found) + len(words))
+
+
 # Target-like draws ----------------------------------------------------------------------
 
 def buckets(text: str | None) -> tuple[int, list[int]]:
