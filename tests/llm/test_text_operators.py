@@ -116,6 +116,33 @@ def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkey
     assert sum(met) < 10 * len(copies)
 
 
+def test_similar_groups_delete_tables_before_sets_are_compared(spark, monkeypatch):
+    written, deleted, left = {}, [], []
+
+    def save(df, name, write=jaccard_join.save):
+        table = write(df, name)
+        written[id(table)] = (name, table)
+        return table
+
+    def forget(table, delete=jaccard_join.forget):
+        deleted.append(id(table))
+        delete(table)
+
+    def compare(mixed, run=jaccard_join._links_between_groups):
+        left.append({name for key, (name, _) in written.items() if key not in deleted})
+        return run(mixed)
+
+    def beside(*tables, run=jaccard_join._beside_hubs):
+        left.append({name for key, (name, _) in written.items() if key not in deleted})
+        return run(*tables)
+
+    for name, stand_in in (("save", save), ("forget", forget), ("_links_between_groups", compare), ("_beside_hubs", beside)):
+        monkeypatch.setattr(jaccard_join, name, stand_in)
+    rows = [(k, " ".join(f"w{k // 2}x{i}" for i in range(40))) for k in range(8)]
+    assert sorted(r.component_id for r in jaccard_join.similar_groups(documents(spark, rows)).collect()) == [0, 0, 2, 2, 4, 4, 6, 6]
+    assert len(left) == 2 and not set.union(*left) & {"shingle-sets", "index-lists"}
+
+
 def test_one_of_each_group_keeps_columns_and_texts_without_words(spark):
     kept = jaccard_join.one_of_each_group(documents(spark, texts()))
     assert kept.columns == ["doc_id", "text", "version", "root"]
