monthly_close: move only the columns each result needs

Symptom: monthly_close shuffled 699 MB and read 802 MB of shuffle data for 28 MB of case extracts.
Evidence: The closing sums carried all 20 raw columns through two shuffles, each row with up to three copies of its sort key, and the work after them ran twice to list the case types.
Fix: Pick each month's latest extract with a row number over plain columns, give the sums only type, status and claim, and fill months without changes from the sums themselves instead of a second pass.
Effect: at 1 GB of input CPU 754 -> 645 s, shuffle 7.61 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.54 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3256 -> 2374 s, shuffle 45.90 -> 34.65 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.27 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 798 -> 650 s, shuffle 7.62 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.54 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -13,21 +13,23 @@ from pleito.functions.columns import case_key, fill_money, money, utc_date
 CLOSING = "fechamento"
 
 
-def known_rows(extracts: DataFrame) -> DataFrame:
+def known_rows(extracts: DataFrame, columns: list[str] = S.BRONZE_COLUMNS) -> DataFrame:
     """Each case's latest extract at every month end at which a new one had landed.
 
     Returns (chave, fechamento, registro): the row that was current at that
-    closing, and stays so until the case's next one.  Extracts are reduced to
+    closing, and stays so until the case's next one, as a struct that has
+    ``columns`` at least; other columns are not read.  Extracts are reduced to
     one row per case and month before they meet, so a case never brings more
     rows to a task than it has months.
     """
-    order = F.struct("extraido_em", "carregado_em", "id_processo")
+    order = ["extraido_em", "carregado_em", "id_processo"]
     landed = F.last_day(utc_date("carregado_em"))
-    row = F.struct(*S.BRONZE_COLUMNS)
-    monthly = extracts.groupBy(case_key().alias("chave"), landed.alias(CLOSING)).agg(
-        F.max(order).alias("_ordem"), F.max_by(row, order).alias("_registro"))
+    in_month = Window.partitionBy("chave", CLOSING).orderBy(*[F.desc(c) for c in order])
+    monthly = extracts.withColumns({"chave": case_key(), CLOSING: landed}).withColumn("_n", F.row_number().over(in_month)).filter("_n = 1")
+    # The order comes first in the struct, so the greatest row is the latest.
+    row = F.struct(*order, *[c for c in columns if c not in order])
     so_far = Window.partitionBy("chave").orderBy(CLOSING)
-    return monthly.select("chave", CLOSING, F.max_by("_registro", "_ordem").over(so_far).alias("registro"))
+    return monthly.select("chave", CLOSING, F.max(row).over(so_far).alias("registro"))
 
 
 def month_ends(extracts: DataFrame, last: dt.date | None = None) -> DataFrame:
@@ -38,16 +40,23 @@ def month_ends(extracts: DataFrame, last: dt.date | None = None) -> DataFrame:
     return months.select(F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("m")).select(F.last_day("m").alias(CLOSING))
 
 
-def closed_portfolios(extracts: DataFrame, last: dt.date | None = None) -> DataFrame:
-    """Every case at every closing since it was first known: the closing, the case key and its raw columns."""
-    newest = month_ends(extracts, last).agg(F.max(CLOSING).alias("m"))
-    known = known_rows(extracts)
-    following = F.lead(F.trunc(CLOSING, "month")).over(Window.partitionBy("chave").orderBy(CLOSING))
+def until_next(rows: DataFrame, key: str, closings: DataFrame) -> DataFrame:
+    """Repeat each row at every month end until its key's next row, or up to the last of ``closings``.
+
+    ``desde`` is the row's own closing.
+    """
+    following = F.lead(F.trunc(CLOSING, "month")).over(Window.partitionBy(key).orderBy(CLOSING))
+    newest = closings.agg(F.max(CLOSING).alias("m"))
     end = F.coalesce(F.add_months(following, -1), F.trunc(newest.scalar(), "month"))
     months = F.sequence(F.trunc(CLOSING, "month"), end, F.expr("interval 1 month"))
-    return known.withColumn("_meses", months).select(
-        F.explode("_meses").alias("_mes"), "chave", "registro.*").select(
-        F.last_day("_mes").alias(CLOSING), "chave", *S.BRONZE_COLUMNS)
+    repeated = rows.withColumn("_meses", months).withColumnRenamed(CLOSING, "desde").withColumn("_mes", F.explode("_meses"))
+    return repeated.withColumn(CLOSING, F.last_day("_mes")).drop("_meses", "_mes")
+
+
+def closed_portfolios(extracts: DataFrame, last: dt.date | None = None) -> DataFrame:
+    """Every case at every closing since it was first known: the closing, the case key and its raw columns."""
+    held = until_next(known_rows(extracts), "chave", month_ends(extracts, last))
+    return held.select(CLOSING, "chave", *[F.col(f"registro.{c}") for c in S.BRONZE_COLUMNS])
 
 
 def monthly_close(extracts: DataFrame, last: dt.date | None = None) -> DataFrame:
@@ -61,7 +70,8 @@ def monthly_close(extracts: DataFrame, last: dt.date | None = None) -> DataFrame
     state = F.struct(
         r["tipo_processo"].alias("tipo"), F.coalesce(r["status"] == S.STATUS_OPEN, F.lit(False)).alias("aberto"),
         money(fill_money(r["valor_causa"])).alias("valor"))
-    states = known_rows(extracts).select("chave", CLOSING, state.alias("novo")).withColumn(
+    known = known_rows(extracts, ["tipo_processo", "status", "valor_causa"])
+    states = known.select("chave", CLOSING, state.alias("novo")).withColumn(
         "velho", F.lag("novo").over(Window.partitionBy("chave").orderBy(CLOSING)))
     was, is_ = F.coalesce(F.col("velho.aberto"), F.lit(False)), F.col("novo.aberto")
     stays = was & is_ & F.col("velho.tipo").eqNullSafe(F.col("novo.tipo"))
@@ -78,10 +88,10 @@ def monthly_close(extracts: DataFrame, last: dt.date | None = None) -> DataFrame
         change(stays, "novo.tipo", 0, revalued=F.col("novo.valor") - F.col("velho.valor"))))).alias("c")).select(CLOSING, "c.*")
     amounts = ["casos", "entradas", "saidas", "reavaliacao"]
     sums = changes.groupBy(CLOSING, "tipo_processo").agg(*[F.sum(c).alias(c) for c in amounts])
-    # One row per type and closing from here on.
-    grid = sums.select("tipo_processo").distinct().join(F.broadcast(month_ends(extracts, last)))
-    grid = grid.join(sums.withColumnRenamed("tipo_processo", "_tipo"), (F.col("tipo_processo").eqNullSafe(F.col("_tipo"))) & (
-        grid[CLOSING] == sums[CLOSING]), "left").select(grid[CLOSING], "tipo_processo", *[F.coalesce(c, F.lit(0)).alias(c) for c in amounts])
+    # One row per type and closing from here on; months without a change add nothing.
+    changed = F.col(CLOSING) == F.col("desde")
+    grid = until_next(sums, "tipo_processo", month_ends(extracts, last)).select(
+        CLOSING, "tipo_processo", *[F.coalesce(F.when(changed, F.col(c)), F.lit(0)).alias(c) for c in amounts])
     so_far = Window.partitionBy("tipo_processo").orderBy(CLOSING)
     net = F.col("entradas") - F.col("saidas") + F.col("reavaliacao")
     closed = grid.select("*", F.sum("casos").over(so_far).alias("casos_abertos"), F.sum(net).over(so_far).alias("saldo_final"), net.alias("_net"))

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pleito import schema as S
 from pleito.operators import closing, docket_flow
 from pleito.operators.comparables import nearest
 from pleito.operators.ordering import counted_before, numbered, with_previous
@@ -65,6 +66,37 @@ def test_closings_add_up_and_a_rerun_replaces_only_its_own(spark, small_dir, tmp
         layers.monthly_close(spark, small_dir, "2024-03-30", root, "fecho_db")
 
 
+def test_closings_of_repeated_and_incomplete_extracts_equal_a_plain_count(spark):
+    source, day = random.Random(8), dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc)
+    when = lambda most: day + dt.timedelta(days=source.randrange(most))
+    rows = [dict(id_processo=source.choice([f"{n:03d}", f"{n // 10:02d}-{n % 10}"]), tipo_processo=source.choice(["Cível", "Penal", None]),
+                 status=source.choice(["Ativo", "Ativo", "Finalizado", None]), valor_causa=source.choice([10.25, 99.5, None, float("nan")]),
+                 extraido_em=when(90), carregado_em=when(150)) for n in range(60) for _ in range(n % 6)]
+    rows += rows[::5]
+    extracts = spark.createDataFrame([tuple(r.get(c) for c in S.BRONZE_COLUMNS) for r in rows], S.BRONZE_SCHEMA)
+    known, then, want = [], {}, {}
+    for (end,) in sorted(closing.month_ends(extracts).collect()):
+        landed = [r for r in rows if r["carregado_em"].date() <= end]
+        now = {r["id_processo"].replace("-", ""): r for r in sorted(landed, key=lambda r: (r["extraido_em"], r["carregado_em"], r["id_processo"]))}
+        known += [(end, k, r["extraido_em"].date(), r["status"]) for k, r in now.items()]
+        opened = {(r["tipo_processo"], k): r["valor_causa"] if (r["valor_causa"] or 0) > 0 else 0 for k, r in now.items() if r["status"] == "Ativo"}
+        for kind in {kind for kind, _ in [*opened, *then]}:
+            new, old = ({k: v for k, v in x.items() if k[0] == kind} for x in (opened, then))
+            want[end, kind] = (len(new), sum(old.values()), sum(v for k, v in new.items() if k not in old), sum(v for k, v in old.items() if k not in new),
+                               sum(v - old[k] for k, v in new.items() if k in old), sum(new.values()))
+        then = opened
+    found = closing.monthly_close(extracts).collect()
+    assert {(r.fechamento, r.tipo_processo): tuple(r)[2:] for r in found} == want and len(found) == len(want)
+    stored = closing.closed_portfolios(extracts).select("fechamento", "chave", F.to_date("extraido_em"), "status").collect()
+    assert sorted(map(str, map(tuple, stored))) == sorted(map(str, known))
+    assert closing.monthly_close(extracts.limit(0)).count() == closing.closed_portfolios(extracts.limit(0)).count() == 0
+
+
+def test_closing_sums_move_only_the_columns_they_use(spark, small_dir):
+    plan = closing.monthly_close(read_extracts(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "valor_causa" in plan and "honorarios_advogado" not in plan
+
+
 def test_a_month_without_landings_is_closed_too(spark, small_dir):
     late = dt.date(2024, 9, 30)
     months = closing.month_ends(read_extracts(spark, small_dir), late).collect()
@@ -80,7 +112,6 @@ def test_partitioned_layers_read_back_by_name_also_after_a_second_publish(spark,
 
 def test_plain_tables_are_read_and_wrong_types_refused(spark, small_dir, tmp_path):
     from pleito.sources.tables import ColumnTypeError, conform
-    from pleito import schema as S
 
     spark.range(5).write.parquet(f"{tmp_path}/plain")
     assert storage.load_layer(spark, "sem_base.t", f"{tmp_path}/plain").count() == 5
