comparable_cases: work out the portfolio once, keep groups apart by place

Symptom: comparable_cases shuffled 294 MB and read 369 MB of shuffle data for 28 MB of case extracts, and a large group of like cases met in one task.
Evidence: The current portfolio was worked out anew for open cases, closed cases and open cases without a claim, and candidates were shuffled by group only to count places from the group's start, then copied into three blocks each.
Fix: Store the portfolio's needed columns once, number candidates over all groups so that no join by group is needed, use longer blocks, and sort only the part of a block that can hold the nearest cases.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1078 -> 750 s, shuffle 3.09 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.83 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 382 -> 185 MB; at 6 GB of input CPU 3560 -> 2147 s, shuffle 18.81 -> 8.56 GB, spill 1.15 -> 0.69 GB, read 5.08 -> 5.04 GB, longest task 35 -> 46 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 993 -> 698 s, shuffle 3.11 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.83 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 382 -> 185 MB.

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pleito import schema as S
 from pleito.functions.columns import money
 from pleito.operators.clean import closed_cases, open_cases
-from pleito.operators.ordering import counted_before
+from pleito.operators.ordering import counted_before, stored
 
-#: Candidates that share a block; each open case looks into one block.
-_BLOCK = 32
+#: Places in a block; each open case looks into one block.  In longer blocks fewer candidates stand in two.
+_BLOCK = 128
 
 
 def nearest(sought: DataFrame, offered: DataFrame, groups: list[str], value: str, key: str,
@@ -25,8 +25,8 @@ def nearest(sought: DataFrame, offered: DataFrame, groups: list[str], value: str
     All rows are sorted once by group and value, which tells how many
     candidates precede each row.  The nearest ones lie within 2k places before
     and k after, so candidates are gathered in small blocks by place, and a row
-    meets one block instead of its group.  Of equal values only the first k
-    keys can be among the nearest, so the others are dropped beforehand.
+    meets that part of one block instead of its group.  Of equal values only the
+    first k keys can be among the nearest, so the others are dropped beforehand.
     """
     group = F.struct(*groups).alias("_group")
     equal = Window.partitionBy("_group", value).orderBy(key)
@@ -34,19 +34,19 @@ def nearest(sought: DataFrame, offered: DataFrame, groups: list[str], value: str
         "_n", F.row_number().over(equal)).filter(F.col("_n") <= k).drop("_n")
     both = rows.withColumn("_offered", F.lit(True)).unionByName(
         sought.select(group, value, key).withColumn("_offered", F.lit(False)), allowMissingColumns=True)
-    placed = counted_before(both, ["_group", value, "_offered", key], F.col("_offered"), "_before")
-    start = placed.groupBy("_group").agg(F.min("_before").alias("_start"))
-    placed = placed.join(start, "_group").withColumn("_place", F.col("_before") - F.col("_start"))
+    placed = counted_before(both, ["_group", value, "_offered", key], F.col("_offered"), "_place")
     # A row with p candidates before it may need those at places p - 2k + 1 to p + k - 1, from 0.
     block = lambda place: F.floor(place / F.lit(_BLOCK))
     blocks = F.sequence(block(F.greatest(F.col("_place") - k + 1, F.lit(0))), block(F.col("_place") + 2 * k - 1))
-    gathered = placed.filter("_offered").select("_group", F.explode(blocks).alias("_block"), value, key, "_dados").groupBy(
-        "_group", "_block").agg(F.collect_list(F.struct(F.col(value).alias("v"), F.col(key).alias("k"), F.col("_dados").alias("d"))).alias("_offers"))
-    near = F.transform("_offers", lambda c: F.struct(
+    offer = F.struct(F.col(value).alias("v"), F.col(key).alias("k"), F.col("_dados").alias("d"))
+    gathered = placed.filter("_offered").select("_group", F.explode(blocks).alias("_block"), "_place", offer.alias("_offer")).groupBy(
+        "_group", "_block").agg(F.sort_array(F.collect_list("_offer")).alias("_offers"), F.min("_place").alias("_first"))
+    skipped = F.greatest(F.col("_place") - 2 * k + 1 - F.col("_first"), F.lit(0)).cast("int")
+    near = F.transform(F.slice("_offers", skipped + 1, 3 * k - 1), lambda c: F.struct(
         F.abs(c["v"] - F.col(value)).alias("distancia"), c["k"].alias(key), *[c["d"][x].alias(x) for x in carry]))
-    found = placed.filter("not _offered").withColumn("_block", block(F.col("_place"))).join(
+    found = placed.filter("not _offered").select("_group", block(F.col("_place")).alias("_block"), "_place", value, key).join(
         gathered, ["_group", "_block"], "left")
-    return found.select("_group.*", value, key, F.coalesce(F.slice(F.array_sort(near), 1, k), F.array()).alias("proximos"))
+    return found.select("_group.*", value, key, F.coalesce(F.slice(F.sort_array(near), 1, k), F.array()).alias("proximos"))
 
 
 def comparable_cases(portfolio: DataFrame, k: int = 20) -> DataFrame:
@@ -57,7 +57,9 @@ def comparable_cases(portfolio: DataFrame, k: int = 20) -> DataFrame:
     """
     groups = ["tipo_processo", "area_juridica", "instancia"]
     cents = (money("valor_causa") * 100).cast("long").alias("centavos")
-    cases = portfolio.select("*", cents)
+    # Stored, as open and closed cases are read several times below.
+    cases = stored(portfolio.select(
+        "chave", *groups, "status", "resultado_final", "valor_causa", "custo_total_processo", "duracao_dias", cents), "carteira")
     ended = closed_cases(cases).filter(F.col("resultado_final").isin(S.CLOSED_OUTCOMES) & (F.col("valor_causa") > 0)).withColumn(
         "custo", money("custo_total_processo"))
     found = nearest(open_cases(cases).filter("centavos <> 0"), ended, groups, "centavos", "chave", ["resultado_final", "custo", "duracao_dias"], k)

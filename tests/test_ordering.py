@@ -12,7 +12,7 @@ from pleito import schema as S
 from pleito.operators import closing, docket_flow
 from pleito.operators.comparables import nearest
 from pleito.operators.ordering import counted_before, numbered, with_previous
-from pleito.plans import layers
+from pleito.plans import layers, reports
 from pleito.sources import storage
 from pleito.sources.tables import read_extracts
 
@@ -40,6 +40,25 @@ def test_nearest_equal_all_pairs_with_ties_nulls_and_a_dominant_group(spark):
     assert {r.id: [tuple(x) for x in r.proximos] for r in found.collect()} == {i: sorted(x)[:6] for i, x in want.items()}
 
 
+def test_nearest_across_blocks_with_long_runs_of_one_value_and_repeated_rows(spark):
+    source = random.Random(5)
+    closed = [("a", source.choice([50, 51, 400, source.randrange(1000)]), f"c{k:04d}", k % 3 or None) for k in range(1500)]
+    closed += [("b", 7, "c0001", 1), ("b", 7, "c0001", 1)]
+    opened = [(g, v, f"o{g}{v}") for g in "abc" for v in (0, 49, 50, 52, 399, 401, *range(100, 1000, 9))]
+    columns = "g string, v long, id string"
+    candidates = spark.createDataFrame(closed, f"{columns}, extra int")
+    found = nearest(spark.createDataFrame(opened, columns), candidates, ["g"], "v", "id", ["extra"], 20)
+    want = {i: sorted((abs(v - w), c, e) for g2, w, c, e in closed if g2 == g)[:20] for g, v, i in opened}
+    assert {r.id: [tuple(x) for x in r.proximos] for r in found.collect()} == want
+    none = nearest(spark.createDataFrame(opened, columns), candidates.limit(0), ["g"], "v", "id", ["extra"], 20).collect()
+    assert len(none) == len(opened) and not any(r.proximos for r in none)
+
+
+def test_comparable_cases_work_out_the_portfolio_once(spark, small_dir):
+    found = reports.comparable_cases(spark, small_dir)
+    assert found.count() and not any("processos.parquet" in f for f in found.inputFiles())
+
+
 def test_docket_flow_counts_every_movement_and_case(spark, small_dir):
     moves = spark.read.parquet(f"{small_dir}/andamentos.parquet")
     flow = docket_flow.docket_flow(moves).collect()
