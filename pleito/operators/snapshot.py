standard_cases: shuffle each case's latest extract in plain columns

Symptom: standard_cases shuffled 96 MB for 28 MB of case extracts and spent half its task time in Python.
Evidence: The current snapshot kept a copy of the sort key beside every column it shuffled. A join of texts with their own commonest spelling made Spark fold the text of every case, twice, instead of every distinct text once.
Fix: Take each case's latest extract by row number, which moves each column once and still keeps one row per case and task before the shuffle; find the commonest spelling with a window over the distinct texts.
Effect: at 1 GB of input CPU 725 -> 302 s, shuffle 0.99 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.25 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 310 -> 268 MB; at 6 GB of input CPU 2994 -> 842 s, shuffle 5.99 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.53 GB, longest task 96 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 700 -> 291 s, shuffle 0.99 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.25 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 310 -> 268 MB.

@@ -2,8 +2,8 @@
 
 Cases are extracted several times and by systems that format the case number
 differently.  These operators key rows by the digits of the number and keep
-the latest snapshot with a single hash aggregate (``max_by``), which combines
-partially on the map side, so a case with many snapshots never gathers its
+the latest snapshot by row number.  Spark keeps only each case's first row of
+every task before the shuffle, so a case with many snapshots never gathers its
 rows in one task.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleito import schema as S
@@ -29,19 +29,18 @@ def latest_by_key(df: DataFrame, key: Column | str, order: list[str],
     """Per key, the row with the greatest ``order`` tuple; the key column first.
 
     ``order`` columns are compared lexicographically, then ``tiebreak``;
-    rows tied on all of them must be interchangeable.  Each output column is
-    its own ``max_by`` under the same ordering, so the optimizer drops the
-    aggregates a query does not use and the scan reads only the columns it
-    needs.  The aggregate combines partially before the shuffle, so a key
-    with many rows never gathers them in one task.
+    rows tied on all of them must be interchangeable.  Rows move as plain
+    columns, so the scan and the shuffle hold only those that a query uses, and
+    the ordering once.  Each task keeps one row per key before the shuffle, so a
+    key with many rows never gathers them in one task.
     """
     key_col = F.col(key) if isinstance(key, str) else key
-    cols = [c for c in df.columns]
-    ordering = F.struct(*[F.col(c) for c in order + (tiebreak or [])])
+    latest = Window.partitionBy(key_name).orderBy(*[F.desc(c) for c in order + (tiebreak or [])])
     return (
-        df.withColumn(key_name, key_col)
-        .groupBy(key_name)
-        .agg(*[F.max_by(F.col(c), ordering).alias(c) for c in cols])
+        df.select(key_col.alias(key_name), *df.columns)
+        .withColumn("_n", F.row_number().over(latest))
+        .filter("_n = 1")
+        .drop("_n")
     )
 
 

@@ -7,7 +7,7 @@ once per distinct text, and joined back.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleito.functions.columns import strict_date
@@ -64,12 +64,12 @@ def standard_texts(cases: DataFrame, listed: DataFrame, fallback: dict[str, str]
     counted = texts.select("t.*").filter("texto is not null").groupBy("coluna", "texto").agg(F.count(F.lit(1)).alias("n"))
     fold = fold_udf(inner_spaces=True)
     known = listed.select("coluna", fold("texto").alias("igual"), "texto").groupBy("coluna", "igual").agg(F.min("texto").alias("certo"))
-    folded = counted.select("*", fold("texto").alias("igual"))
-    common = folded.groupBy("coluna", "igual").agg(F.min(F.struct((-F.col("n")).alias("n"), "texto")).alias("comum"))
+    common = F.min(F.struct((-F.col("n")).alias("n"), "texto")).over(Window.partitionBy("coluna", "igual"))
+    folded = counted.select("*", fold("texto").alias("igual")).withColumn("comum", common)
     other = F.lit(None).cast("string")
     for column, text in fallback.items():
         other = F.when(F.col("coluna") == column, F.lit(text)).otherwise(other)
-    return folded.join(common, ["coluna", "igual"]).join(known, ["coluna", "igual"], "left").select(
+    return folded.join(known, ["coluna", "igual"], "left").select(
         "coluna", "texto", F.coalesce("certo", other, "comum.texto").alias("padrao"))
 
 

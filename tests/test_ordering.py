@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pleito import schema as S
-from pleito.operators import closing, docket_flow
+from pleito.operators import closing, docket_flow, spelling
 from pleito.operators.comparables import nearest
 from pleito.operators.ordering import counted_before, numbered, with_previous
+from pleito.operators.snapshot import latest_by_key
 from pleito.plans import layers, reports
 from pleito.sources import storage
 from pleito.sources.tables import read_extracts
@@ -59,6 +60,30 @@ def test_comparable_cases_work_out_the_portfolio_once(spark, small_dir):
     assert found.count() and not any("processos.parquet" in f for f in found.inputFiles())
 
 
+def test_the_latest_row_per_key_with_null_keys_repeats_and_no_rows(spark):
+    source = random.Random(6)
+    rows = [(source.choice(["a", "b", "c", None]), source.choice([None, *range(40)]), n, source.choice(["x", None])) for n in range(200)]
+    df = spark.createDataFrame(rows + rows[::3], "k string, day int, n int, text string").repartition(5)
+    place = lambda r: (r[1] is not None, r[1] or 0, r[2])
+    want = {k: max((r for r in rows if r[0] == k), key=place) for k in ("a", "b", "c", None)}
+    found = latest_by_key(df, "k", ["day"], "key", ["n"])
+    assert found.columns == ["key", "k", "day", "n", "text"]
+    assert {r.key: tuple(r)[1:] for r in found.collect()} == want and found.count() == 4
+    assert latest_by_key(df.limit(0), "k", ["day"], "key").count() == 0
+    plan = found.select("key", "day")._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.index("Exchange hashpartitioning(key"):]
+    assert "WindowGroupLimit" in before_shuffle and "text" not in before_shuffle.partition("LogicalRDD")[0].partition("Scan")[0]
+
+
+def test_alike_texts_are_found_in_one_pass_over_the_cases(spark):
+    cases = spark.createDataFrame([("São Paulo",), ("SAO  PAULO",), ("são paulo ",), ("São Paulo",), ("",), (" ",), (None,)], "comarca string")
+    listed = spark.createDataFrame([("status", "Ativo")], "coluna string, texto string")
+    found = spelling.standard_texts(cases, listed, {})
+    assert {r.texto: r.padrao for r in found.collect()} == {
+        "São Paulo": "São Paulo", "SAO  PAULO": "São Paulo", "são paulo ": "São Paulo", "": "", " ": ""}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+
+
 def test_docket_flow_counts_every_movement_and_case(spark, small_dir):
     moves = spark.read.parquet(f"{small_dir}/andamentos.parquet")
     flow = docket_flow.docket_flow(moves).collect()
